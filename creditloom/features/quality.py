@@ -1,11 +1,13 @@
 """Checks that show what the feature build and the later stages would silently lose."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.build import NUMBER_PARSERS, parsed
 from creditloom.functions import encoding
-from creditloom.functions.literals import constant, quoted
+from creditloom.functions.literals import literal_table, quoted
 from creditloom.functions.measures import total
 from creditloom.functions.pricing import level_installment
 from creditloom.operators.lookup import lookup
@@ -34,7 +36,7 @@ def schema_report(raw: DataFrame) -> DataFrame:
     ]
     absent = [(name, None, None, True) for name in REQUIRED_COLUMNS if name not in raw.columns]
     schema = "column_name string, column_no int, data_type string, is_required boolean"
-    return raw.sparkSession.createDataFrame(present + absent, schema)
+    return literal_table(raw.sparkSession, present + absent, schema)
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -44,11 +46,12 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     text_columns = [name for name, data_type in raw.dtypes if data_type == "string"]
     name, value = F.col("column_name"), F.col("raw_value")
-    number = F.coalesce(*(F.when(name == n, parse(value)) for n, parse in NUMBER_PARSERS.items()))
+    read_by = defaultdict(list)
+    for column, parse in NUMBER_PARSERS.items():
+        read_by[parse].append(column)
+    number = F.coalesce(*(F.when(name.isin(names), parse(value)) for parse, names in read_by.items()))
     # An empty group per column keeps every column in the report of an empty table.
-    no_records = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant(text_columns, "array<string>")).alias("column_name")
-    )
+    no_records = literal_table(raw.sparkSession, zip(text_columns), "column_name string")
     return (
         _value_counts(raw, text_columns)
         .unionByName(no_records, allowMissingColumns=True)
@@ -78,26 +81,14 @@ def code_audit(raw: DataFrame) -> DataFrame:
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
-    """Add ``faults``: a (``column_name``, ``reason``, ``raw_value``) per faulty column, or null.
-
-    Only the ids that repeat are joined back. A window over ``id`` would send all records of a
-    re-sent loan to one task.
-    """
-    repeats = checkpoint(
-        raw.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("records"))
-        .where("records > 1")
-        .drop("records")
-    )
-    located = lookup(raw, repeats, ["id"], table_rows=repeats.count(), spread_by="row_no")
+    """Add ``faults``: a (``column_name``, ``reason``, ``raw_value``) per faulty column, or null."""
     faults = F.concat(
         _fault("id", "missing_id", F.expr("id IS NULL")),
         _fault("id", "repeated_id", F.expr("row_no > first_row_no")),
         *(_lost(name, "not_a_number", parsed(name)) for name in NUMBER_PARSERS),
         _lost("grade", "unknown_grade", encoding.encode_grade(F.col("grade"))),
     )
-    checked = located.select(*map(quoted, raw.columns), faults.alias("faults"))
+    checked = _join_repeats(raw, "left").select(*map(quoted, raw.columns), faults.alias("faults"))
     return checked.withColumn("faults", F.expr("IF(size(faults) > 0, faults, NULL)"))
 
 
@@ -115,7 +106,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     """
     content = [quoted(name) for name in raw.columns if name != "row_no"]
     versions = (
-        raw.where("id IS NOT NULL")
+        _join_repeats(raw, "inner")
         .groupBy(content)
         .agg(
             F.count("*").alias("records"),
@@ -124,16 +115,12 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         )
     )
     label = encoding.default_label(F.col("loan_status"))
-    return (
-        versions.groupBy(F.col("id").alias("loan_id"))
-        .agg(
-            F.sum("records").alias("records"),
-            F.count("*").alias("versions"),
-            F.min("first_row_no").alias("first_row_no"),
-            F.max("last_row_no").alias("last_row_no"),
-            (F.min(label) < F.max(label)).alias("label_conflict"),
-        )
-        .where("records > 1")
+    return versions.groupBy(F.col("id").alias("loan_id")).agg(
+        F.sum("records").alias("records"),
+        F.count("*").alias("versions"),
+        F.min("first_row_no").alias("first_row_no"),
+        F.max("last_row_no").alias("last_row_no"),
+        (F.min(label) < F.max(label)).alias("label_conflict"),
     )
 
 
@@ -210,6 +197,22 @@ def misfit_installments(features: DataFrame, tolerance: float = 0.01) -> DataFra
     )
 
 
+def _join_repeats(raw: DataFrame, how: str) -> DataFrame:
+    """Give the records of each id that comes more than once its ``first_row_no``.
+
+    A window over ``id`` would send all records of a re-sent loan to one task, and would shuffle the
+    many loans that come once for nothing.
+    """
+    repeats = checkpoint(
+        raw.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("records"))
+        .where("records > 1")
+        .drop("records")
+    )
+    return lookup(raw, repeats, ["id"], table_rows=repeats.count(), spread_by="row_no", how=how)
+
+
 def _value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
     cells = raw.unpivot([], [quoted(name) for name in columns], "column_name", "raw_value")
     return cells.groupBy("column_name", "raw_value").agg(F.count("*").alias("records"))

@@ -1,15 +1,15 @@
 """What the feature table looks like: class balance, default rates, drift and predictive power."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.features.build import build_features
-from creditloom.functions.literals import constant
+from creditloom.functions.literals import constant, literal_table
 from creditloom.functions.measures import total
 from creditloom.functions.parsing import parse_month
+from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.distribution import column_name, long_form, with_decile_bins
 from creditloom.schemas import NUMERIC_FEATURES
 
@@ -85,23 +85,8 @@ def estimate_quantiles(
 
 def correlations(features: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of numeric features and the label, where both are known."""
-    pairs = list(combinations(sorted((*NUMERIC_FEATURES, "is_default")), 2))
-    values = ", ".join(f"{no}, double({a}), double({b})" for no, (a, b) in enumerate(pairs))
-    complete = features.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna()
-    moments = complete.groupBy("pair").agg(
-        F.count("*").alias("loans"),
-        F.expr("min(a) < max(a) AND min(b) < max(b)").alias("varies"),
-        F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))").alias("correlation"),
-    )
-    names = features.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(constant(pairs, "array<array<string>>")).alias("pair", "names")
-    )
-    return names.join(moments, "pair", "left").selectExpr(
-        "names[0] AS feature_a",
-        "names[1] AS feature_b",
-        "coalesce(loans, 0) AS loans",
-        "IF(varies, correlation, NULL) AS correlation",
-    )
+    pairs = pairwise_correlations(features, sorted((*NUMERIC_FEATURES, "is_default")))
+    return pairs.toDF("feature_a", "feature_b", "loans", "correlation")
 
 
 def information_value(features: DataFrame) -> DataFrame:
@@ -162,8 +147,8 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(new_sum), sum(IF(bin_no >= 0, new, 0))) AS new_mean"),
         )
     )
-    names = old.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(constant(NUMERIC_FEATURES, "array<string>")).alias("column_no", "feature")
+    names = literal_table(
+        old.sparkSession, enumerate(NUMERIC_FEATURES), "column_no int, feature string"
     )
     return names.join(indices, "column_no", "left").drop("column_no")
 

@@ -5,9 +5,13 @@ such as a scorecard, are written as one piece of SQL text or one nested literal.
 """
 
 import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -15,6 +19,13 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table that is part of the plan, so reading it starts no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def sql_double(value: float) -> str:
     """SQL for exactly this double, infinities included."""
     return f"double('{float(value)!r}')"

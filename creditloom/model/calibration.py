@@ -4,6 +4,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.sources.scratch import checkpoint
+
 
 def with_calibrated_pd(scored: DataFrame) -> DataFrame:
     """Add ``calibrated_pd``: the non-decreasing function of the score closest to ``is_default``.
@@ -21,4 +23,4 @@ def with_calibrated_pd(scored: DataFrame) -> DataFrame:
         weightCol="loans",
         predictionCol="calibrated_pd",
     )
-    return regression.fit(points).transform(scored)
+    return regression.fit(checkpoint(points)).transform(scored)

@@ -17,7 +17,7 @@ _LEAST_PARTITIONS = 8
 
 
 def with_challenger_pd(
-    train: DataFrame, test: DataFrame, terms: Sequence[Term], trees: int = 24, depth: int = 7
+    train: DataFrame, test: DataFrame, terms: Sequence[Term], trees: int = 20, depth: int = 6
 ) -> DataFrame:
     """Add ``challenger_pd`` to ``test``, from a forest grown on the inputs ``terms`` of ``train``.
 
@@ -37,7 +37,8 @@ def with_challenger_pd(
         predictionCol="challenger_pd",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=50,
+        minInstancesPerNode=25,
+        subsamplingRate=0.5,
         seed=SEED,
     )
     with cached(laid_out.select(inputs, "is_default")) as examples:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.measures import total
@@ -13,7 +13,12 @@ from creditloom.sources.scratch import checkpoint
 # Keeps one confidently wrong score from making the log loss infinite.
 _LEAST_PROBABILITY = 1e-9
 
-_SCORE_BINS = 4_096
+_SCORE_BINS = 32_768
+
+# Aggregates over rows that count the defaults and good loans of a score.
+_LOANS = "sum(defaults + non_defaults)"
+_PAIRS = "double(sum(defaults)) * sum(non_defaults)"
+_AUC = f"try_divide(sum(defaults * (running_non_defaults - non_defaults / 2)), {_PAIRS})"
 
 
 def scored_loans(features: DataFrame, scores: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def mean(if_default: str, if_good: str) -> Column:
         summed = f"sum(defaults * {if_default} + non_defaults * {if_good})"
-        return F.expr(f"{summed} / sum(defaults + non_defaults)")
+        return F.expr(f"{summed} / {_LOANS}")
 
     def surprise(probability: str) -> str:
         return f"-ln(greatest({probability}, {_LEAST_PROBABILITY}))"
@@ -54,31 +59,45 @@ def auc_of(scored: DataFrame) -> float | None:
     return score_quality(scored).select("auc").first().auc
 
 
-def estimate_auc(scored: DataFrame, by: str, max_error: float = 0.005) -> DataFrame:
-    """Class counts and an AUC within ``max_error`` of the exact one, for each value of ``by``.
+def estimate_quality(scored: DataFrame, by: str, max_error: float = 0.005) -> DataFrame:
+    """Per value of ``by``: counts, mean score, Brier score and an AUC off by ``max_error`` at most.
 
-    Scores are counted in bins, so little is shuffled. Pairs within a bin count half, which bounds
-    the error; a group whose bound is too wide is measured again on its exact scores.
+    Scores are counted in bins, so little is shuffled and a group's window stays short. Pairs within
+    a bin count half, which bounds the error. A group whose bound is too wide is measured exactly.
     """
     # Inside a struct, null joins like any other value.
     grouped = scored.withColumn("segment", F.struct(by))
-    score_bin = F.floor(F.sqrt("prob_default") * _SCORE_BINS).cast("double")
-    counts = checkpoint(
-        grouped.groupBy("segment", score_bin.alias("score_bin"))
-        .agg(*_class_counters(), F.expr("min(prob_default) < max(prob_default)").alias("mixed"))
-        .withColumnRenamed("score_bin", "prob_default")
+    score_bin = F.floor(F.sqrt("prob_default") * _SCORE_BINS).alias("score_bin")
+    bins = grouped.groupBy(by, score_bin).agg(
+        *_class_counters(),
+        F.expr("sum(prob_default) AS scores"),
+        F.expr("sum(pow(prob_default - is_default, 2)) AS squared_errors"),
+        F.expr("min(prob_default) < max(prob_default) AS mixed"),
     )
-    error_bound = F.try_divide(
-        total(F.expr("double(defaults) * non_defaults / 2"), where=F.col("mixed")),
-        F.expr("double(sum(defaults)) * sum(non_defaults)"),
+    up_to_bin = Window.partitionBy(by).orderBy("score_bin")
+    doubtful_pairs = "sum(IF(mixed, double(defaults) * non_defaults, 0))"
+    estimates = checkpoint(
+        bins.withColumn("running_non_defaults", F.sum("non_defaults").over(up_to_bin))
+        .groupBy(by)
+        .agg(
+            F.expr(f"{_LOANS} AS loans"),
+            *_ranking_measures(),
+            F.expr(f"sum(scores) / {_LOANS} AS mean_score"),
+            F.expr(f"sum(squared_errors) / {_LOANS} AS brier"),
+            F.expr(f"try_divide({doubtful_pairs} / 2, {_PAIRS}) AS error_bound"),
+        )
+        .withColumn("segment", F.struct(by))
     )
-    unsure = counts.groupBy("segment").agg(error_bound.alias("error")).where(F.col("error") > max_error)
-    counts = counts.drop("mixed")
+    unsure = estimates.where(F.col("error_bound") > max_error).select("segment")
     if groups := unsure.count():
-        again = lookup(grouped, unsure, ["segment"], table_rows=groups, spread_by="loan_id", how="inner")
-        counts = counts.join(unsure, "segment", "left_anti").unionByName(_class_counts(again, ["segment"]))
-    measured = _ranked(counts, ["segment"]).groupBy("segment").agg(*_ranking_measures())
-    return measured.select("segment.*", "defaults", "non_defaults", "auc")
+        counts = _class_counts(grouped, ["segment"])
+        counts = lookup(
+            counts, unsure, ["segment"], table_rows=groups, spread_by="prob_default", how="inner"
+        )
+        exact = _ranked(counts, ["segment"]).groupBy("segment").agg(F.expr(_AUC).alias("exact"))
+        estimates = estimates.join(exact, "segment", "left")
+        estimates = estimates.withColumn("auc", F.coalesce("exact", "auc"))
+    return estimates.drop("segment", "error_bound", "exact")
 
 
 def roc_points(scored: DataFrame) -> DataFrame:
@@ -177,9 +196,8 @@ def _ranked(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _ranking_measures() -> list[Column]:
-    pairs_won = "sum(defaults * (running_non_defaults - non_defaults / 2))"
     return [
         total("defaults").alias("defaults"),
         total("non_defaults").alias("non_defaults"),
-        F.expr(f"try_divide({pairs_won}, double(sum(defaults)) * sum(non_defaults))").alias("auc"),
+        F.expr(_AUC).alias("auc"),
     ]

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.literals import constant, sql_double, sql_text
+from creditloom.functions.literals import constant, literal_table, sql_double, sql_text
 from creditloom.operators.bounded import collect_at_most
 from creditloom.schemas import NUMERIC_FEATURES
 
@@ -19,8 +19,18 @@ SCORECARD_SCHEMA = (
 )
 MAX_SAVED_TERMS = 100_000
 
-# Contributions are held within this bound, so that two extreme inputs cannot add up to NaN.
-_EXTREME = 1e300
+# A scorecard as a row sees it: ``base`` is the logit with every indicator at 0, and a purpose's
+# offset is what switching its indicator on adds.
+_CARD_TYPE = "struct<base: double, offsets: map<string, double>, {}>".format(
+    ", ".join(f"{n}: struct<fill: double, center: double, slope: double>" for n in NUMERIC_FEATURES)
+)
+# Contributions that overflow in opposite directions add up to NaN, which counts as even odds.
+_LOGIT = "nanvl(_card.base + coalesce(_card.offsets[purpose], 0) + {}, 0)".format(
+    " + ".join(
+        f"(coalesce({name}, _card.{name}.fill) - _card.{name}.center) * _card.{name}.slope"
+        for name in NUMERIC_FEATURES
+    )
+)
 
 
 class Term(NamedTuple):
@@ -53,8 +63,7 @@ class Term(NamedTuple):
 
     def contribution(self, x: float) -> float:
         """What the value ``x`` adds to the logit."""
-        added = self.weight * self.standardize(x) if self.weight else 0.0
-        return max(-_EXTREME, min(added, _EXTREME))
+        return self.weight * self.standardize(x)
 
 
 @dataclass(frozen=True)
@@ -101,37 +110,25 @@ def newest_scorecard(saved: DataFrame) -> tuple[int, Scorecard]:
 def scorecard_table(spark: SparkSession, card: Scorecard, model_id: int = 1) -> DataFrame:
     """A scorecard as rows that ``load_scorecards`` reads back without loss."""
     rows = [(model_id, *term) for term in card.all_terms()]
-    return spark.createDataFrame(rows, SCORECARD_SCHEMA)
+    return literal_table(spark, rows, SCORECARD_SCHEMA)
 
 
-def default_probability(card: Scorecard) -> Column:
-    """A feature row's default probability. Never null, and within [0, 1] for any input."""
-    return default_probability_under([card], "0")
+def with_scores(features: DataFrame, card: Scorecard) -> DataFrame:
+    """Add ``prob_default``. It is never null, and within [0, 1] for any input."""
+    return with_scores_by(features, [card], F.lit(0))
 
 
-def default_probability_under(cards: Sequence[Scorecard], card_no: str) -> Column:
-    """A feature row's default probability under the scorecard whose index is in column ``card_no``.
+def with_scores_by(features: DataFrame, cards: Sequence[Scorecard], card_no: Column) -> DataFrame:
+    """Add ``prob_default`` under the one of ``cards`` that each row's ``card_no`` points to.
 
-    The constants are looked up by that index, so one short expression serves any number of cards.
+    The row looks its card up in a literal, so one short expression serves any number of cards.
     """
-
-    def pick(values: Sequence[float]) -> str:
-        if len(set(values)) == 1:
-            return sql_double(values[0])
-        return f"array({', '.join(map(sql_double, values))})[{card_no}]"
-
-    by_name = [{term.feature: term for term in card.terms} for card in cards]
-    addends = [pick([card.intercept for card in cards])]
-    for name in NUMERIC_FEATURES:
-        terms = [named.get(name, Term(name)) for named in by_name]
-        fill, center, scale, weight = (
-            pick([getattr(term, field) for term in terms])
-            for field in ("fill_value", "center", "scale", "weight")
-        )
-        added = f"nanvl({weight} * ((coalesce({name}, {fill}) - {center}) / {scale}), 0D)"
-        addends.append(f"greatest(-{_EXTREME}, least({added}, {_EXTREME}))")
-    logit = F.expr(" + ".join(addends)) + _purpose_effects(cards)[F.expr(card_no)]
-    return 1 / (1 + F.exp(-logit))
+    card = F.get(constant([_as_struct(card) for card in cards], f"array<{_CARD_TYPE}>"), card_no)
+    if len(cards) > 1:
+        # Behind a generator the lookup runs once. Inlined, it makes a method too long for the JIT.
+        card = F.explode(F.array(card))
+    probability = F.expr(f"1 / (1 + exp(-{_LOGIT}))")
+    return features.withColumn("_card", card).withColumn("prob_default", probability).drop("_card")
 
 
 def model_inputs(terms: Sequence[Term]) -> Column:
@@ -142,8 +139,8 @@ def model_inputs(terms: Sequence[Term]) -> Column:
 def score_under_each(features: DataFrame, cards: dict[int, Scorecard]) -> DataFrame:
     """Each feature row once per scorecard, with ``model_id`` and ``prob_default``, in one scan."""
     numbered = F.posexplode(constant(list(cards), "array<bigint>")).alias("card_no", "model_id")
-    probability = default_probability_under(list(cards.values()) or [Scorecard(0.0)], "card_no")
-    return features.select("*", numbered).withColumn("prob_default", probability).drop("card_no")
+    scored = with_scores_by(features.select("*", numbered), list(cards.values()), F.col("card_no"))
+    return scored.drop("card_no")
 
 
 def top_reasons(features: DataFrame, card: Scorecard, count: int = 3) -> DataFrame:
@@ -175,14 +172,17 @@ def _input_sql(term: Term) -> str:
     return f"(({filled} - {sql_double(term.center)}) / {sql_double(term.scale)})"
 
 
-def _purpose_effects(cards: Sequence[Scorecard]) -> Column:
-    """What all purpose terms together add for the row's purpose: an array with one sum per card."""
-    indicators = [[term for term in card.terms if term.purpose is not None] for card in cards]
-    all_off = [sum(term.contribution(0) for term in terms) for terms in indicators]
-    effects = defaultdict(all_off.copy)
-    for card_no, terms in enumerate(indicators):
-        # Spark searches a map from the front, and an indicator's center is its purpose's share.
-        for term in sorted(terms, key=lambda term: -term.center):
-            effects[term.purpose][card_no] += term.contribution(1) - term.contribution(0)
-    known = constant(effects, "map<string, array<double>>")[F.col("purpose")]
-    return F.coalesce(known, constant(all_off, "array<double>"))
+def _as_struct(card: Scorecard) -> dict:
+    """A scorecard in the layout of ``_CARD_TYPE``."""
+    numeric = {name: Term(name) for name in NUMERIC_FEATURES}
+    numeric.update((term.feature, term) for term in card.terms if term.purpose is None)
+    # Spark searches a map from the front, and an indicator's center is its purpose's share.
+    indicators = sorted((t for t in card.terms if t.purpose is not None), key=lambda t: -t.center)
+    return {
+        "base": card.intercept + sum(term.contribution(0) for term in indicators),
+        "offsets": {term.purpose: term.weight / term.scale for term in indicators},
+        **{
+            name: {"fill": term.fill_value, "center": term.center, "slope": term.weight / term.scale}
+            for name, term in numeric.items()
+        },
+    }

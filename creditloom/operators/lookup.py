@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.session import shuffle_partitions
-from creditloom.sources.scratch import checkpoint
+from creditloom.sources.scratch import cached, checkpoint
 
 # A lookup table of a few narrow columns takes some tens of megabytes at this size.
 MAX_BROADCAST_ROWS = 500_000
-HOT_KEYS = 1_000
-PROBE_FRACTION = 0.01
+
+_PROBE_FRACTION = 0.01
+_SLOTS_PER_TASK = 32
+_MAX_SLOTS = 500_000
 
 
 def lookup(
@@ -26,21 +28,15 @@ def lookup(
     """Join ``table``, which is known to hold at most ``table_rows`` rows, to ``rows``.
 
     A small table is broadcast. A larger one is joined by a shuffle in which the most frequent keys
-    are salted: their rows are dealt over all tasks by ``spread_by``, a column that varies within a
-    key, and their table rows are repeated for each task. The probe that finds those keys only
+    are salted: their rows are dealt into even lots by ``spread_by``, a column that varies within a
+    key, and their table rows are repeated for each lot. The probe that finds those keys only
     decides where rows travel; the result is that of a plain ``left`` or ``inner`` join.
     """
     keys = list(keys)
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
 
-    frequent = rows.select(keys).sample(PROBE_FRACTION, seed=0).groupBy(keys).count()
-    hot = checkpoint(
-        frequent.where("count > 1")
-        .orderBy(F.desc("count"))
-        .limit(HOT_KEYS)
-        .select(*keys, F.lit(shuffle_partitions(rows.sparkSession)).alias("_ways"))
-    )
+    hot = _hot_keys(rows, keys)
     ways = F.coalesce("_ways", F.lit(1))
     dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt", F.pmod(F.hash(spread_by), ways)
@@ -49,3 +45,15 @@ def lookup(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
     return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that fill more than one of the shuffle's slots, with the slots as ``_ways``.
+
+    There are fewer such keys than slots, so they can always be broadcast.
+    """
+    slots = min(_SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLOTS)
+    with cached(rows.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).count()) as probe:
+        (probed,) = probe.agg(F.sum("count")).first()
+        ways = F.ceil(F.col("count") * slots / (probed or 1)).alias("_ways")
+        return checkpoint(probe.select(*keys, ways).where("_ways > 1"))

@@ -22,6 +22,8 @@ class OrderedRows:
 
     sliced: DataFrame
     order: Sequence[str]
+    slices: int
+    gathered: bool = False
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -56,8 +58,7 @@ class OrderedRows:
         for name in amounts:
             totals[f"running_{name}"] = F.sum(name).over(so_far) + F.zeroifnull(f"_before.{name}")
             totals[f"total_{name}"] = F.coalesce(f"_whole.{name}", F.sum(name).over(whole))
-        joined = self.sliced.join(F.broadcast(spanning), _KEYS, "left")
-        return replace(self, sliced=joined.withColumns(totals).drop("_before", "_whole", "_slices"))
+        return self._with_windows(totals, spanning)
 
     def with_previous(self, *columns: str) -> "OrderedRows":
         """Add the struct ``previous``: these columns of the row before, null for a group's first."""
@@ -74,8 +75,14 @@ class OrderedRows:
             )
         )
         previous = F.coalesce(F.lag(values).over(self._window()), "_handed_on")
-        joined = self.sliced.join(F.broadcast(handed_on), _KEYS, "left")
-        return replace(self, sliced=joined.withColumn("previous", previous).drop("_handed_on"))
+        return self._with_windows({"previous": previous}, handed_on)
+
+    def _with_windows(self, columns: dict[str, Column], borders: DataFrame) -> "OrderedRows":
+        """Add window columns that may refer to ``borders``, which has up to two rows per slice."""
+        # Placed by number, every slice gets a task of its own; hashed, some would share one.
+        rows = self.sliced if self.gathered else self.sliced.repartitionById(self.slices, "_slice")
+        extended = rows.join(F.broadcast(borders), _KEYS, "left").withColumns(columns)
+        return replace(self, sliced=extended.select(*rows.columns, *columns), gathered=True)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(_KEYS).orderBy(*self.order)
@@ -89,7 +96,6 @@ def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -
     sampling; the checkpoint makes every later step, and every retried task, see the same ones.
     """
     group_key = F.struct(*group) if group else F.lit(0)
-    ranged = rows.repartitionByRange(*group, *order)
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     sliced = checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group_key}))
-    slices = max(sliced.rdd.getNumPartitions(), 1)
-    return OrderedRows(sliced.repartitionById(slices, "_slice"), order)
+    return OrderedRows(sliced, order, slices=max(sliced.rdd.getNumPartitions(), 1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.sampling import hash_sample
 from creditloom.plans import stages
-from creditloom.plans.loading import restore_deliveries
+from creditloom.plans.common import restore_deliveries
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import EXPORT_COLUMNS
 from creditloom.selection.candidates import candidates_of

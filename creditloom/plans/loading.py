@@ -7,25 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.features.updates import latest_features, with_merge_action
-from creditloom.model.scorecard import default_probability, newest_scorecard
+from creditloom.model.scorecard import newest_scorecard, with_scores
 from creditloom.plans import stages
+from creditloom.plans.common import restore_deliveries
 from creditloom.schemas import EXPORT_COLUMNS
-from creditloom.sources.csv_files import OVERLONG_RECORD, restore_csv_files
+from creditloom.sources.csv_files import OVERLONG_RECORD
 from creditloom.sources.database import URL_VARIABLE, Database
 from creditloom.sources.inputs import read_input
-from creditloom.sources.scratch import cached, new_folder
+from creditloom.sources.scratch import cached
 from creditloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived CSV records to a new shared folder as files, and return its path."""
-    folder = new_folder(spark, "deliveries")
-    restore_csv_files(read_input(spark, data_dir, "loan_csv_records"), folder)
-    return folder
-
-
 def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files as the all-text raw table, setting over-long records aside."""
     deliveries = restore_deliveries(spark, data_dir)
@@ -68,9 +62,8 @@ def rescore_updated_loans(spark: SparkSession, data_dir: str, output: str | None
     if table.current() is None:
         scores = read_input(spark, data_dir, "loan_scores")
         table.replace(scores.withColumn("model_id", F.lit(None).cast("bigint")))
-    rescored = latest_features(read_input(spark, data_dir, "loan_updates")).withColumns(
-        {"prob_default": default_probability(card), "model_id": F.lit(model_id)}
-    )
+    changed = latest_features(read_input(spark, data_dir, "loan_updates"))
+    rescored = with_scores(changed, card).withColumn("model_id", F.lit(model_id))
     return table.read(table.upsert(rescored, ["loan_id"], model_id=model_id))
 
 

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from creditloom.features.build import build_features
 from creditloom.features.statistics import dated_features
+from creditloom.functions.literals import literal_table
 from creditloom.model import preparation, splits, training
-from creditloom.model.evaluation import auc_of, score_quality
-from creditloom.model.scorecard import (
-    default_probability,
-    model_inputs,
-    newest_scorecard,
-    scorecard_table,
-)
+from creditloom.model.evaluation import auc_of, estimate_quality
+from creditloom.model.scorecard import model_inputs, newest_scorecard, scorecard_table, with_scores
 from creditloom.plans import stages
 from creditloom.sources.inputs import read_input
 from creditloom.sources.warehouse import Warehouse
@@ -38,7 +34,8 @@ def design_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
     booked = _booked(spark, data_dir)
     loans = preparation.TrainingSet(booked)
     (terms,) = loans.input_terms([loans.parts])
-    recipe = spark.createDataFrame(
+    recipe = literal_table(
+        spark,
         [(no, t.feature, t.fill_value, t.center, t.spread) for no, t in enumerate(terms, start=1)],
         "input_no int, feature string, fill_value double, center double, spread double",
     )
@@ -49,13 +46,13 @@ def design_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the booked loans 80/20 into training and test sets with the same share of defaults."""
     labels = _booked(spark, data_dir).select("loan_id", "is_default")
-    return splits.shuffled(labels).select(*labels.columns, splits.subset(labels))
+    return splits.with_subsets(labels)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the booked loans into five shuffled folds with equal shares of defaults."""
     labels = _booked(spark, data_dir).select("loan_id", "is_default")
-    return splits.shuffled(labels).select(*labels.columns, splits.fold())
+    return splits.with_folds(labels)
 
 
 def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +81,7 @@ def score_new_loans(spark: SparkSession, data_dir: str, output: str | None = Non
 
     _, card = newest_scorecard(model.read())
     new = build_features(read_input(spark, data_dir, "raw_loan_data"))
-    scores.replace(new.select("loan_id", default_probability(card).alias("prob_default")))
+    scores.replace(with_scores(new, card).select("loan_id", "prob_default"))
     return scores.read()
 
 
@@ -103,7 +100,7 @@ def nonlinear_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the same unseen loans with the logistic model and a random forest; log both AUCs."""
     tested = training.challenge_on_holdout(_booked(spark, data_dir))
     scored = tested.unpivot("is_default", ["logistic_pd", "challenger_pd"], "model", "prob_default")
-    for row in score_quality(scored, ["model"]).select("model", "auc").collect():
+    for row in estimate_quality(scored, "model", max_error=0.0005).collect():
         log.info("holdout AUC of %s: %s", row.model, row.auc)
     return tested
 

@@ -6,16 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.literals import literal_table
 from creditloom.functions.measures import total
 from creditloom.functions.pricing import is_eligible
 from creditloom.operators.bounded import collect_at_most
 from creditloom.operators.sampling import hash_sample
 from creditloom.plans import stages
+from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.reports.totals import is_approved, portfolio_totals, within_limits
 from creditloom.schemas import CANDIDATE_COLUMNS
 from creditloom.selection.candidates import (
-    candidates_of,
     fill_by_yield,
     mark_chosen,
     msme_feasibility,
@@ -179,10 +180,4 @@ def risk_return_frontier(
         relaxed = relax(pose_each(candidates, policies), tolerance=5e-4)
         profits = dict(relaxed.select("problem", "value").collect())
     frontier = [(pct, profits.get(pct, 0.0)) for pct in policies]
-    return spark.createDataFrame(frontier, "ceiling_pct int, max_profit double")
-
-
-def read_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booked loans that have an amount and a stored score."""
-    booked = read_input(spark, data_dir, "booked_loans")
-    return candidates_of(booked, read_input(spark, data_dir, "loan_scores"))
+    return literal_table(spark, frontier, "ceiling_pct int, max_profit double")

@@ -48,7 +48,8 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the stored scores' AUC within every purpose, to 0.005."""
-    return evaluation.estimate_auc(_scored(spark, data_dir), "purpose")
+    quality = evaluation.estimate_quality(_scored(spark, data_dir), "purpose")
+    return quality.select("purpose", "defaults", "non_defaults", "auc")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.updates import latest_features
 from creditloom.model.scorecard import newest_scorecard
-from creditloom.plans.portfolio import read_candidates
+from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import CANDIDATE_SCHEMA, DECISION_SCHEMA, EXPORT_COLUMNS, UPDATE_SCHEMA
 from creditloom.sources.csv_files import restore_csv_files
@@ -15,7 +15,7 @@ from creditloom.sources.warehouse import Warehouse
 from creditloom.streaming import monitors
 from creditloom.streaming.approvals import approve_on_arrival
 from creditloom.streaming.landing import ingest_landed_files
-from creditloom.streaming.running import drain_into_files, drain_into_table, replay
+from creditloom.streaming.running import drain_into_files, drain_into_table, replay, replay_input
 
 
 def stream_csv_ingest(
@@ -73,8 +73,8 @@ def stream_run_limits(
 ) -> DataFrame:
     """Track each run's use of its three limits while its decisions are still coming in."""
     warehouse = Warehouse(spark, output)
-    saved = read_input(spark, data_dir, "past_decisions")
-    usage = monitors.limit_usage(replay(saved, DECISION_SCHEMA, warehouse, "decisions"), policy)
+    decisions = replay_input(warehouse, data_dir, "past_decisions", DECISION_SCHEMA)
+    usage = monitors.limit_usage(decisions, policy)
     return drain_into_table(usage, warehouse, "run_limits", ["run_id"])
 
 
@@ -85,10 +85,9 @@ def stream_loan_approvals(
     warehouse = Warehouse(spark, output)
     with cached(read_candidates(spark, data_dir)) as candidates:
         expected = candidates.count()
-        arrivals = replay(candidates, CANDIDATE_SCHEMA, warehouse, "candidates")
+        arrivals = replay(candidates, warehouse, "candidates", CANDIDATE_SCHEMA)
     return approve_on_arrival(arrivals, expected, policy, warehouse)
 
 
 def _update_feed(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    updates = read_input(warehouse.spark, data_dir, "loan_updates")
-    return replay(updates, UPDATE_SCHEMA, warehouse, "updates")
+    return replay_input(warehouse, data_dir, "loan_updates", UPDATE_SCHEMA)

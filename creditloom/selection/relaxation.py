@@ -14,7 +14,6 @@ import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.functions.pricing import is_eligible
@@ -24,8 +23,7 @@ from creditloom.selection.problems import (
     USAGE,
     PerProblem,
     bundle,
-    large_problems,
-    single_items,
+    divide_by_size,
     with_knapsack_terms,
 )
 from creditloom.session import shuffle_partitions
@@ -43,8 +41,7 @@ def relax(
     share ``tolerance``. ``posed`` is scanned several times, so its source should be cached.
     """
     loans = with_knapsack_terms(posed.where(is_eligible()))
-    large = large_problems(loans, max_loans_per_task)
-    small = single_items(large.exclude(loans))
+    small, large = divide_by_size(loans, max_loans_per_task)
     solved = per_problem(small, tasks.relax_loans, tasks.RELAXATION)
     if not large.count:
         return solved

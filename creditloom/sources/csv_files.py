@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from creditloom.functions.literals import quoted
+from creditloom.functions.literals import constant, quoted
+from creditloom.operators.ordered import in_order
 from creditloom.sources.files import Folder
 
 # The texts that exporters write for a missing value.
@@ -37,7 +39,8 @@ DELIVERY_ORDER = ("file_name", "piece", "position")
 # The column that holds the whole text of a record with more fields than the header, else null.
 OVERLONG_RECORD = "overlong_record"
 
-RECORDS_PER_PIECE = 200_000
+RECORDS_PER_PIECE = 100_000
+MAX_BYTES_PER_TASK = 256 * 2**20
 
 # RFC 4180: a quote inside quotes is doubled, and no other character escapes anything.
 _DIALECT = {
@@ -50,20 +53,38 @@ _DIALECT = {
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "enforceSchema": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    max_bytes_per_task: int = MAX_BYTES_PER_TASK,
+) -> DataFrame:
     """The records of a CSV file or folder as text, plus ``DELIVERY_ORDER`` and ``OVERLONG_RECORD``.
 
     Missing-value markers become null, short records are padded with nulls and empty ones skipped.
     Without ``columns`` the names come from a header. A file with another header fails the read.
+
+    Fields may hold line breaks, so Spark's reader gives each file to one task. Files larger than
+    ``max_bytes_per_task`` are instead read as lines, in parallel, and put together into records.
     """
     columns = columns or spark.read.options(**_FILE_OPTIONS).csv(path).columns
-    records = _scan(spark, spark.read, path, columns)
-    return _clean(records.withColumn("position", F.monotonically_increasing_id()), columns)
+    is_large = F.col("_metadata.file_size") > max_bytes_per_task
+    position = F.monotonically_increasing_id()
+    parser = spark.read.format("csv").options(**_FILE_OPTIONS)
+    records = _scan(spark, parser, path, _text_schema(columns)).where(~is_large)
+    records = records.withColumn("position", position)
+    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), path, "line string")
+    lines = lines.where(is_large).withColumn("start", F.col("_metadata.file_block_start"))
+    if not lines.isEmpty():
+        whole = _join_lines(lines.withColumn("line_no", position))
+        records = records.unionByName(_parse_records(whole, columns))
+    return _clean(records, columns)
 
 
 def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The records of the CSV files that land in a folder, cleaned as by ``read_csv``."""
-    return _clean(_scan(spark, spark.readStream, folder, columns).drop("piece"), columns)
+    parser = spark.readStream.format("csv").options(**_FILE_OPTIONS)
+    return _clean(_scan(spark, parser, folder, _text_schema(columns)).drop("piece"), columns)
 
 
 def delivery_fingerprint(spark: SparkSession, path: str) -> str:
@@ -95,16 +116,57 @@ def restore_csv_files(
     )
 
 
-def _scan(spark: SparkSession, reader, path: str, columns: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"{quoted(name)} string" for name in (*columns, OVERLONG_RECORD))
-    reader = reader.options(**_FILE_OPTIONS)
+def _text_schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in (*columns, OVERLONG_RECORD))
+
+
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+) -> DataFrame:
+    """Load plain files or restored pieces, with the ``file_name`` and ``piece`` of each row."""
     if Folder(spark, path).last_name("file_name=*"):
-        return reader.schema(f"{schema}, file_name string, piece bigint").csv(path)
+        return reader.schema(f"{schema}, file_name string, piece bigint").load(path)
     origin = {
         "file_name": F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"),
         "piece": F.lit(0).cast("bigint"),
     }
-    return reader.schema(schema).csv(path).withColumns(origin)
+    return reader.schema(schema).load(path).withColumns(origin)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``record`` texts with their ``position``, the header being the first.
+
+    Quotes come in pairs, so a line begins a record exactly if an even number of them precedes it.
+    """
+    counted = lines.withColumn("quotes", F.expr("""len(line) - len(replace(line, '"'))"""))
+    numbered = (
+        in_order(counted, ["start", "line_no"], ["file_name", "piece"])
+        .with_running_totals("quotes")
+        .with_column("begins", F.expr("int((running_quotes - quotes) % 2 = 0)"))
+        .with_running_totals("begins")
+        .rows()
+        .withColumnRenamed("running_begins", "position")
+        .where(_or_fail(F.expr("total_quotes % 2 = 0"), "an unmatched quote"))
+    )
+    is_whole = F.expr("begins = 1 AND quotes % 2 = 0")
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(start, line_no, line))).line, '\n')")
+    broken = numbered.where(~is_whole).groupBy(*DELIVERY_ORDER).agg(joined.alias("record"))
+    return broken.union(numbered.where(is_whole).select(*DELIVERY_ORDER, "line"))
+
+
+def _parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    text = F.rtrim("record", F.lit("\r"))
+    fields = F.inline(F.array(F.from_csv(text, _text_schema(columns), _DIALECT)))
+    parsed = records.where(text != "").select(*DELIVERY_ORDER, fields)
+    as_expected = F.array(*map(quoted, columns)).eqNullSafe(constant(columns, "array<string>"))
+    is_data = F.when(F.col("position") > 1, True).otherwise(~_or_fail(as_expected, "another header"))
+    return parsed.where(is_data)
+
+
+def _or_fail(condition: Column, defect: str) -> Column:
+    """True, or an error that names the file."""
+    message = F.concat(F.lit("the CSV file "), "file_name", F.lit(f" has {defect}"))
+    return F.when(condition, True).otherwise(F.raise_error(message))
 
 
 def _clean(records: DataFrame, columns: Sequence[str]) -> DataFrame:

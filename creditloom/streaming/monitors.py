@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.features.build import to_features
 from creditloom.functions.encoding import default_label
 from creditloom.functions.pricing import retained
-from creditloom.model.scorecard import Scorecard, default_probability
+from creditloom.model.scorecard import Scorecard, with_scores
 from creditloom.operators.lookup import lookup
 from creditloom.policy import Policy
 from creditloom.reports.totals import is_approved, portfolio_totals, within_limits
@@ -45,7 +45,7 @@ def once_each(updates: DataFrame) -> DataFrame:
 def scored_updates(updates: DataFrame, card: Scorecard, policy: Policy) -> DataFrame:
     """Each update that names a loan, scored and priced once."""
     features = to_features(updates.where("id IS NOT NULL"), keep=["update_id"])
-    priced = with_prices(features.withColumn("prob_default", default_probability(card)), policy)
+    priced = with_prices(with_scores(features, card), policy)
     return once_each(priced.select("update_id", "loan_id", "prob_default", "adjusted_pd", "profit"))
 
 

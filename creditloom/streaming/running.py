@@ -7,14 +7,16 @@ under its name, so the next run, after a pause or a crash, goes on behind the la
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from creditloom.session import shuffle_partitions
+from creditloom.sources.inputs import input_path, read_input
 from creditloom.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
-_ROWS_PER_FILE = 250_000
+_LEAST_ROWS_PER_FILE = 10_000
 
 # State per loan or update outgrows the heap. These apply unless the session chose otherwise.
 _STATE_ON_DISK = {
@@ -66,18 +68,30 @@ def drain_into_files(
     return warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
-def replay(
-    rows: DataFrame, schema: str, warehouse: Warehouse, name: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A table as a stream of ``batches`` batches or more, to backfill a streaming job.
+def replay_input(warehouse: Warehouse, data_dir: str, name: str, schema: str) -> DataFrame:
+    """An input table as a stream of several batches. One that has enough files is not copied."""
+    rows = read_input(warehouse.spark, data_dir, name)
+    files_per_batch = len(rows.inputFiles()) // REPLAY_BATCHES
+    if files_per_batch:
+        return _stream_files(warehouse.spark, input_path(data_dir, name), schema, files_per_batch)
+    return replay(rows, warehouse, name, schema)
+
+
+def replay(rows: DataFrame, warehouse: Warehouse, name: str, schema: str) -> DataFrame:
+    """Any rows as a stream of several batches, to backfill a streaming job.
 
-    The rows are dealt into files once per warehouse and ``name``, so a restart finds the same files.
+    They are dealt into files once per warehouse and ``name``, so a restart finds the same files.
     """
     table = warehouse.table(f"_replays/{name}")
     version = table.current()
     if version is None:
-        files = max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
-        version = table.replace(rows.repartition(files * batches), files_per_batch=files)
-    files = min(version.notes["files_per_batch"], MAX_FILES_PER_BATCH)
-    reader = warehouse.spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
-    return reader.parquet(f"{table.path}/{version.base}")
+        filled = math.ceil(rows.count() / REPLAY_BATCHES / _LEAST_ROWS_PER_FILE)
+        files = max(1, min(filled, shuffle_partitions(warehouse.spark)))
+        version = table.replace(rows.repartition(files * REPLAY_BATCHES), files_per_batch=files)
+    folder = f"{table.path}/{version.base}"
+    return _stream_files(warehouse.spark, folder, schema, version.notes["files_per_batch"])
+
+
+def _stream_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
+    return reader.schema(schema).parquet(folder)

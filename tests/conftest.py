@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditloom.session import SETTINGS
+from creditloom.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -48,3 +49,16 @@ def empty_dir(tmp_path_factory) -> str:
     """Tables without rows, except for the scorecards and the policies."""
     settings = {name: awkward_tables()[name] for name in ("saved_models", "policy_scenarios")}
     return write_tables(tmp_path_factory.mktemp("empty"), **settings)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plans joins as they are planned for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

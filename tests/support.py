@@ -1,5 +1,7 @@
 """Writing small input tables, and comparing results."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -87,6 +89,13 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
     """Same columns, types and rows as the statement gives; doubles to nine digits."""
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.features.quality import estimate_distinct_loans
-from creditloom.model.evaluation import auc_of, estimate_auc
+from creditloom.model.evaluation import auc_of, estimate_quality
 from creditloom.plans import book_statistics, data_checks, scoring, shared_sql
 from creditloom.schemas import NUMERIC_FEATURES
 from tests.exact_model import pairwise_auc
@@ -75,12 +75,12 @@ def test_auc_by_purpose_is_close_in_every_group(spark, data_dir):
 
 def test_scores_that_share_one_bin_are_measured_exactly(spark):
     scored = spark.range(200).select(
-        F.col("id").cast("string").alias("loan_id"),
         F.lit(None).cast("string").alias("purpose"),
         (F.col("id") >= 150).cast("int").alias("is_default"),
         (0.3 + F.col("id") * 1e-12).alias("prob_default"),
     )
-    assert tuples(estimate_auc(scored, "purpose")) == [(None, 50, 150, 1.0)]
+    quality = estimate_quality(scored, "purpose")
+    assert tuples(quality.select("purpose", "defaults", "auc")) == [(None, 50, 1.0)]
 
 
 def test_calibration_is_the_isotonic_regression(spark, data_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators import lookup
 from creditloom.plans import portfolio, shared_sql, stages
+from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import CANDIDATE_COLUMNS, CANDIDATE_SCHEMA
 from creditloom.selection.outcomes import LimitsBrokenError, recheck
@@ -114,7 +115,7 @@ def test_sweep_describes_the_stored_sets(spark, request, tables, tmp_path):
 def test_problems_too_large_for_a_task_are_solved_through_cells(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     policies = scenarios_in(data_dir)
-    posed = pose_each(portfolio.read_candidates(spark, data_dir), policies)
+    posed = pose_each(read_candidates(spark, data_dir), policies)
     decisions = frame(select_loans(posed, max_loans_per_task=50).decisions, ["problem", "loan_id"])
     relaxed = frame(relax(posed, tolerance=1e-6, max_loans_per_task=50), "problem")
     for problem, policy in policies.items():
@@ -124,7 +125,7 @@ def test_problems_too_large_for_a_task_are_solved_through_cells(spark, request,
 
 
 def test_choice_does_not_depend_on_layout_or_join_method(spark, sample_dir, monkeypatch):
-    candidates = portfolio.read_candidates(spark, sample_dir)
+    candidates = read_candidates(spark, sample_dir)
 
     def decide(loans):
         selection = select_loans(pose(loans, STANDING_POLICY), max_loans_per_task=50)
@@ -212,7 +213,7 @@ def test_prices_and_frontier(spark, request, tables):
 
 @pytest.mark.parametrize("max_loans_per_task", [50, 20_000])
 def test_bound_is_exactly_zero_without_small_business_loans(spark, small_dir, max_loans_per_task):
-    candidates = portfolio.read_candidates(spark, small_dir).withColumn("purpose", F.lit("car"))
+    candidates = read_candidates(spark, small_dir).withColumn("purpose", F.lit("car"))
     relaxed = relax(pose(candidates, STANDING_POLICY), max_loans_per_task=max_loans_per_task)
     assert tuples(relaxed.select("value", "upper_bound")) == [(0.0, 0.0)]
 
