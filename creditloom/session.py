@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The iterative jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -27,6 +29,7 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", local_memory)
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         )
     return builder.getOrCreate()
 

@@ -20,8 +20,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # Small inputs then stay in several partitions, as large ones would.
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        # Inputs of a few hundred rows then stay in several partitions, as large ones would.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
