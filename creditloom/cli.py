@@ -19,8 +19,10 @@ from creditloom.plans import (
     scoring,
     streams,
 )
+from creditloom.plans.stages import RESULTS
 from creditloom.policy import Policy
 from creditloom.session import build_session
+from creditloom.sources.database import URL_VARIABLE, Database
 from creditloom.sources.inputs import MissingTableError
 from creditloom.sources.warehouse import Warehouse
 
@@ -58,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         policy = Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
+        args.database = Database.from_environment() if args.publish else None
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -76,6 +79,8 @@ def _run_chain(args: argparse.Namespace, policy: Policy) -> None:
     else:
         run.resume()
         run.report().show(vertical=True, truncate=False)
+    if args.database:
+        args.database.write(warehouse.read(RESULTS), RESULTS)
 
 
 def _run_job(args: argparse.Namespace, policy: Policy) -> None:
@@ -105,11 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="the folder for the stored tables")
     run.add_argument("--stage", choices=end_to_end.STAGES, help="run this stage alone")
     run.add_argument("--batch-size", type=int, help="select among a repeatable sample of this size")
+    run.add_argument("--publish", action="store_true", help=f"copy the results to ${URL_VARIABLE}")
     run.set_defaults(carry_out=_run_chain)
 
     job = commands.add_parser("job", parents=[shared], help="run one job on the input tables")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="see 'creditloom list'")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="the folder for the job's tables and its result")
-    job.set_defaults(carry_out=_run_job)
+    job.set_defaults(carry_out=_run_job, publish=False)
     return parser

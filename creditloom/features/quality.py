@@ -49,7 +49,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     read_by = defaultdict(list)
     for column, parse in NUMBER_PARSERS.items():
         read_by[parse].append(column)
-    number = F.coalesce(*(F.when(name.isin(names), parse(value)) for parse, names in read_by.items()))
+    number = F.coalesce(*(F.when(name.isin(read_by[parse]), parse(value)) for parse in read_by))
     # An empty group per column keeps every column in the report of an empty table.
     no_records = literal_table(raw.sparkSession, zip(text_columns), "column_name string")
     return (

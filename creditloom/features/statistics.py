@@ -67,7 +67,7 @@ def estimate_quantiles(
     percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Sketched percentiles of each numeric feature, each off by at most ``rank_error`` of its rows."""
+    """Sketched percentiles of each numeric feature, off by at most ``rank_error`` of its rows."""
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     accuracy = round(1 / rank_error)
     sketches = ", ".join(
@@ -84,7 +84,7 @@ def estimate_quantiles(
 
 
 def correlations(features: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair of numeric features and the label, where both are known."""
+    """Pearson's coefficient for each pair of numeric features and label, where both are known."""
     pairs = pairwise_correlations(features, sorted((*NUMERIC_FEATURES, "is_default")))
     return pairs.toDF("feature_a", "feature_b", "loans", "correlation")
 
@@ -129,8 +129,10 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
         with_decile_bins(counts, ["column_no"], "old")
         .groupBy("column_no", "bin_no")
         .agg(
-            *(F.sum(side).alias(side) for side in ("old", "new")),
-            *(F.expr(f"sum(IF({side} > 0, {side} * value, 0)) AS {side}_sum") for side in ("old", "new")),
+            F.sum("old").alias("old"),
+            F.sum("new").alias("new"),
+            F.expr("sum(IF(old > 0, old * value, 0)) AS old_sum"),
+            F.expr("sum(IF(new > 0, new * value, 0)) AS new_sum"),
         )
     )
 

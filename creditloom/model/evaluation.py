@@ -13,7 +13,7 @@ from creditloom.sources.scratch import checkpoint
 # Keeps one confidently wrong score from making the log loss infinite.
 _LEAST_PROBABILITY = 1e-9
 
-_SCORE_BINS = 32_768
+_SCORE_BINS = 8_192
 
 # Aggregates over rows that count the defaults and good loans of a score.
 _LOANS = "sum(defaults + non_defaults)"
@@ -102,26 +102,19 @@ def estimate_quality(scored: DataFrame, by: str, max_error: float = 0.005) -> Da
 
 def roc_points(scored: DataFrame) -> DataFrame:
     """One point of the ROC curve per distinct score: what scores at least that ``threshold``."""
-    return (
-        _ranked(_class_counts(scored))
-        .withColumns(
-            {
-                "true_positives": F.expr("total_defaults - running_defaults + defaults"),
-                "false_positives": F.expr("total_non_defaults - running_non_defaults + non_defaults"),
-            }
-        )
-        .select(
-            F.col("prob_default").alias("threshold"),
-            "true_positives",
-            "false_positives",
-            F.try_divide("true_positives", "total_defaults").alias("tpr"),
-            F.try_divide("false_positives", "total_non_defaults").alias("fpr"),
-        )
+    caught = F.expr("total_defaults - running_defaults + defaults")
+    false_alarms = F.expr("total_non_defaults - running_non_defaults + non_defaults")
+    return _ranked(_class_counts(scored)).select(
+        F.col("prob_default").alias("threshold"),
+        caught.alias("true_positives"),
+        false_alarms.alias("false_positives"),
+        F.try_divide(caught, "total_defaults").alias("tpr"),
+        F.try_divide(false_alarms, "total_non_defaults").alias("fpr"),
     )
 
 
 def deciles(scored: DataFrame) -> DataFrame:
-    """Predicted against observed default rates in ten equally large bands. Ties go by ``loan_id``."""
+    """Predicted against observed default rates in ten equal bands. Ties go by ``loan_id``."""
     loans = scored.select("prob_default", "loan_id", "is_default", F.lit(1).alias("loans"))
     placed = in_order(loans, ["prob_default", "loan_id"]).with_running_totals("loans", "is_default")
     return (
@@ -134,7 +127,7 @@ def deciles(scored: DataFrame) -> DataFrame:
             F.max("prob_default").alias("max_score"),
             F.avg("prob_default").alias("mean_score"),
             F.avg("is_default").alias("default_rate"),
-            F.expr("try_divide(avg(is_default), max(total_is_default / total_loans))").alias("lift"),
+            F.expr("try_divide(avg(is_default), max(total_is_default / total_loans)) AS lift"),
         )
     )
 

@@ -15,7 +15,8 @@ from creditloom.schemas import NUMERIC_FEATURES
 INTERCEPT = "intercept"
 PURPOSE_PREFIX = "purpose_"
 SCORECARD_SCHEMA = (
-    "model_id bigint, feature string, fill_value double, center double, spread double, weight double"
+    "model_id bigint, feature string, fill_value double, center double, spread double, "
+    "weight double"
 )
 MAX_SAVED_TERMS = 100_000
 
@@ -57,6 +58,11 @@ class Term(NamedTuple):
         """The divisor: ``spread``, with 0 counting as 1."""
         return self.spread or 1.0
 
+    @property
+    def slope(self) -> float:
+        """What one more unit of x adds to the logit."""
+        return self.weight / self.scale
+
     def standardize(self, x: float) -> float:
         """The model input for the value ``x``."""
         return (x - self.center) / self.scale
@@ -180,9 +186,9 @@ def _as_struct(card: Scorecard) -> dict:
     indicators = sorted((t for t in card.terms if t.purpose is not None), key=lambda t: -t.center)
     return {
         "base": card.intercept + sum(term.contribution(0) for term in indicators),
-        "offsets": {term.purpose: term.weight / term.scale for term in indicators},
+        "offsets": {term.purpose: term.slope for term in indicators},
         **{
-            name: {"fill": term.fill_value, "center": term.center, "slope": term.weight / term.scale}
+            name: {"fill": term.fill_value, "center": term.center, "slope": term.slope}
             for name, term in numeric.items()
         },
     }

@@ -26,7 +26,7 @@ _MOMENTS_SCHEMA = "pair bigint, rows double, products double, " + ", ".join(
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_a``, ``column_b``, their common ``rows`` and ``correlation``, null for a constant."""
+    """Each pair's names, common ``rows`` and ``correlation``, null if a column is constant."""
     partial = rows.select(F.array(*columns).cast("array<double>").alias("values")).mapInArrow(
         _partition_moments, _MOMENTS_SCHEMA
     )
@@ -58,7 +58,7 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         flat = batch["values"].flatten().to_numpy(zero_copy_only=False)
         values = np.ascontiguousarray(flat.reshape(len(batch), -1).T)
         known = ~np.isnan(values)
-        # Sums about a typical value keep their digits. A column's origin is set by its first values.
+        # Sums about a typical value keep their digits. A column's first values set it.
         typical = np.sort(values)[np.arange(len(values)), known.sum(axis=1) // 2]
         origin = np.where(np.isnan(origin), typical[:, None], origin)
         shifted, present = np.where(known, values - origin, 0.0), known.astype(float)

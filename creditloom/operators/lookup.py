@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.session import shuffle_partitions
@@ -36,24 +36,27 @@ def lookup(
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(rows, keys)
+    # Hot keys are known by their hash, which is short and also stands for a null key.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key"))))
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.pmod(F.hash(spread_by), ways)
-    )
-    repeated = table.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_ways")
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill more than one of the shuffle's slots, with the slots as ``_ways``.
+    dealt = salted(rows, F.pmod(F.hash(spread_by), ways))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """The keys that fill more than one of the shuffle's slots, with their slots as ``_ways``.
 
     There are fewer such keys than slots, so they can always be broadcast.
     """
-    slots = min(_SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLOTS)
-    with cached(rows.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).count()) as probe:
+    slots = min(_SLOTS_PER_TASK * shuffle_partitions(hashes.sparkSession), _MAX_SLOTS)
+    with cached(hashes.sample(_PROBE_FRACTION, seed=0).groupBy("_key").count()) as probe:
         (probed,) = probe.agg(F.sum("count")).first()
         ways = F.ceil(F.col("count") * slots / (probed or 1)).alias("_ways")
-        return checkpoint(probe.select(*keys, ways).where("_ways > 1"))
+        return checkpoint(probe.select("_key", ways).where("_ways > 1"))

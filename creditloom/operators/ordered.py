@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import checkpoint
 
 _KEYS = ["_slice", "_group"]
@@ -61,7 +62,7 @@ class OrderedRows:
         return self._with_windows(totals, spanning)
 
     def with_previous(self, *columns: str) -> "OrderedRows":
-        """Add the struct ``previous``: these columns of the row before, null for a group's first."""
+        """Add the struct ``previous``: these columns of the group's row before, if any."""
         values = F.struct(*columns)
         last_row = F.max(F.struct("_group", *self.order, values.alias("values")))
         # One row per slice, addressed to the slice that follows it.
@@ -92,10 +93,11 @@ def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -
     """Arrange each group's rows by the ``order`` columns, ascending, which must not tie.
 
     Null is a group of its own, and without ``group`` all rows form one sequence. Spark picks the
-    slice borders among the rows themselves, so no slice but the last is empty. It picks them by
+    slice borders among the rows themselves, so empty slices come only at the end. It picks them by
     sampling; the checkpoint makes every later step, and every retried task, see the same ones.
     """
     group_key = F.struct(*group) if group else F.lit(0)
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *group, *order).sortWithinPartitions(*group, *order)
     sliced = checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group_key}))
-    return OrderedRows(sliced, order, slices=max(sliced.rdd.getNumPartitions(), 1))
+    return OrderedRows(sliced, order, slices)

@@ -94,7 +94,8 @@ spells AS (
     SELECT id, loan_status, min(place) AS place, min(changed_at) AS valid_from, count(*) AS updates
     FROM islands GROUP BY id, loan_status, island)
 SELECT id AS loan_id, (row_number() OVER in_loan)::INTEGER AS spell_no, loan_status,
-       {sql.IS_DEFAULT} AS is_default, valid_from, lead(valid_from) OVER in_loan AS valid_to, updates
+       {sql.IS_DEFAULT} AS is_default, valid_from, lead(valid_from) OVER in_loan AS valid_to,
+       updates
 FROM spells WINDOW in_loan AS (PARTITION BY id ORDER BY place)"""
 
 ROLL_RATES = f"""

@@ -21,7 +21,9 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(read_input(spark, data_dir, "raw_loan_data"))
 
 
-def quarantine_raw_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_raw_loans(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store sound and faulty raw records apart, and list each fault with its reason."""
     raw, warehouse = read_input(spark, data_dir, "raw_loan_data"), Warehouse(spark, output)
     accepted, quarantine = warehouse.table("sound_raw_loans"), warehouse.table("quarantine")

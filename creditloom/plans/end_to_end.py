@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.sampling import hash_sample
@@ -75,7 +75,7 @@ class PortfolioRun:
         warehouse = self.warehouse
         selection = warehouse.table(stages.RESULTS).require().notes
 
-        def count(name: str, value: int):
+        def count(name: str, value: int) -> Column:
             return F.lit(value).cast("bigint").alias(name)
 
         return warehouse.read(stages.FEATURES).agg(
@@ -99,16 +99,20 @@ class PortfolioRun:
         elif stage == "train":
             stages.store_predictions(warehouse, read(stages.FEATURES), **notes)
         elif stage == "select":
-            candidates = candidates_of(read(stages.FEATURES), read(stages.PREDICTIONS))
-            if self.batch_size is not None:
-                sample = hash_sample(candidates, "loan_id", self.batch_size)
-                candidates = sample.select(candidates.columns)
-            stages.store_selection(warehouse, candidates, self.policy, **notes)
+            stages.store_selection(warehouse, self._candidates(), self.policy, **notes)
         else:
             # The dashboard shows the stored selection under the policy that it was made for.
             policy = Policy(**warehouse.table(stages.RESULTS).require().notes["policy"])
             stages.store_dashboard(warehouse, read(stages.RESULTS), policy, by=(), **notes)
 
+    def _candidates(self) -> DataFrame:
+        scores = self.warehouse.read(stages.PREDICTIONS)
+        candidates = candidates_of(self.warehouse.read(stages.FEATURES), scores)
+        if self.batch_size is None:
+            return candidates
+        batch = hash_sample(candidates, "loan_id", self.batch_size, scores.count())
+        return batch.select(candidates.columns)
+
     def _inputs(self, stage: str) -> dict[str, Any]:
         """What a stage's output depends on, in a form that can be stored and compared."""
 

@@ -27,7 +27,9 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     return raw.select(*EXPORT_COLUMNS)
 
 
-def rejected_csv_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_csv_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the delivered CSV files and list, by file, the records to send back to the exporter."""
     warehouse = Warehouse(spark, output)
     stages.store_raw(warehouse, restore_deliveries(spark, data_dir), EXPORT_COLUMNS)
@@ -40,7 +42,9 @@ def build_loan_features(spark: SparkSession, data_dir: str, output: str | None =
     return stages.store_features(Warehouse(spark, output), raw, ["row_no"])
 
 
-def upsert_loan_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_loan_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge each loan's latest update into the stored features, which start as the booked loans."""
     table = Warehouse(spark, output).table("merged_loan_features")
     if table.current() is None:
@@ -48,14 +52,17 @@ def upsert_loan_features(spark: SparkSession, data_dir: str, output: str | None
         table.replace(booked.withColumn("merge_action", F.lit("kept")))
     updates = read_input(spark, data_dir, "loan_updates")
     with cached(with_merge_action(latest_features(updates), table.read())) as changes:
-        counts = {"inserted": 0, "updated": 0} | dict(changes.groupBy("merge_action").count().collect())
+        counts = {"inserted": 0, "updated": 0}
+        counts.update(changes.groupBy("merge_action").count().collect())
         counts["ignored"] = updates.count() - sum(counts.values())
         merged = table.upsert(changes, ["loan_id"], **counts)
-    log.info("inserted %(inserted)d loans, updated %(updated)d, ignored %(ignored)d updates", counts)
+    log.info("updates: %(inserted)d inserted, %(updated)d updated, %(ignored)d ignored", counts)
     return table.read(merged)
 
 
-def rescore_updated_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rescore_updated_loans(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score only the changed and new loans with the newest scorecard, and merge the scores in."""
     model_id, card = newest_scorecard(read_input(spark, data_dir, "saved_models"))
     table = Warehouse(spark, output).table("merged_loan_scores")
@@ -75,8 +82,9 @@ def export_decisions_to_database(
     Without ``database`` the environment names it. If it does not, a local session tries the export
     on an embedded database, and a cluster fails.
     """
-    if database is None:
-        database = Database.from_environment() if os.getenv(URL_VARIABLE) else Database.embedded(spark)
+    if database is None and os.getenv(URL_VARIABLE):
+        database = Database.from_environment()
+    database = database or Database.embedded(spark)
     decisions = read_input(spark, data_dir, "past_decisions")
     log.info("exported %d decisions", database.write(decisions, stages.RESULTS, append))
     # Runs differ widely in size, so the table is read back in even ranges of the score instead.

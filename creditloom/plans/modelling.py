@@ -1,6 +1,7 @@
 """Jobs that prepare, fit and validate the default model."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default model on all booked loans and list its weights; none if a class is missing."""
+    """Fit the default model on all booked loans and list its weights; none for a single class."""
     card = training.fit_on_all(_booked(spark, data_dir))
-    weights = scorecard_table(spark, card).select("feature", "weight")
-    return weights.where("abs(weight) < double('inf')")
+    terms = card.all_terms() if math.isfinite(card.intercept) else ()
+    weights = [(term.feature, term.weight) for term in terms]
+    return literal_table(spark, weights, "feature string, weight double")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from creditloom.functions.literals import literal_table
 from creditloom.functions.measures import total
 from creditloom.functions.pricing import is_eligible
 from creditloom.operators.bounded import collect_at_most
-from creditloom.operators.sampling import hash_sample
+from creditloom.operators.sampling import any_sample, hash_sample
 from creditloom.plans import stages
 from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
@@ -44,14 +44,18 @@ def priced_candidates(
     return with_prices(read_candidates(spark, data_dir), policy)
 
 
-def candidate_hash_sample(spark: SparkSession, data_dir: str, size: int = APPLICANT_BATCH) -> DataFrame:
+def candidate_hash_sample(
+    spark: SparkSession, data_dir: str, size: int = APPLICANT_BATCH
+) -> DataFrame:
     """Draw the repeatable sample of candidates that makes up one applicant batch."""
-    return hash_sample(read_candidates(spark, data_dir), "loan_id", size)
+    loans = read_input(spark, data_dir, "loan_scores").count()
+    return hash_sample(read_candidates(spark, data_dir), "loan_id", size, loans)
 
 
 def candidate_batch(spark: SparkSession, data_dir: str, size: int = QUICK_LOOK) -> DataFrame:
     """Take any few thousand candidates, as a cheap sample for a quick look."""
-    return read_candidates(spark, data_dir).limit(size)
+    loans = read_input(spark, data_dir, "loan_scores").count()
+    return any_sample(read_candidates(spark, data_dir), "loan_id", size, loans)
 
 
 def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +82,14 @@ def select_portfolio(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
 ) -> DataFrame:
     """Choose the most profitable loans among all candidates, and store every decision."""
-    return stages.store_selection(Warehouse(spark, output), read_candidates(spark, data_dir), policy)
+    candidates = read_candidates(spark, data_dir)
+    return stages.store_selection(Warehouse(spark, output), candidates, policy)
 
 
 def select_applicant_batch(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
 ) -> DataFrame:
-    """Choose the most profitable loans of the repeatable applicant batch, and store its decisions."""
+    """Choose the most profitable loans of one applicant batch, and store its decisions."""
     batch = candidate_hash_sample(spark, data_dir).select(*CANDIDATE_COLUMNS)
     return stages.store_selection(Warehouse(spark, output), batch, policy)
 
@@ -100,12 +105,14 @@ def select_whole_book(
     return decisions.select("loan_id", F.lit(policy.budget).alias("budget"), "approved")
 
 
-def policy_scenario_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def policy_scenario_sweep(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Select a portfolio under each lending policy in the same passes, and compare them."""
     scenarios = read_input(spark, data_dir, "policy_scenarios")
     policies = {
-        row.scenario_id: Policy(row.capital_limit, row.max_avg_pd, row.min_msme_frac, row.retained_risk)
-        for row in collect_at_most(scenarios, MAX_SCENARIOS, "policy scenarios")
+        s.scenario_id: Policy(s.capital_limit, s.max_avg_pd, s.min_msme_frac, s.retained_risk)
+        for s in collect_at_most(scenarios, MAX_SCENARIOS, "policy scenarios")
     }
     table = Warehouse(spark, output).table("scenario_approvals")
     with cached(read_candidates(spark, data_dir)) as candidates:
@@ -113,7 +120,8 @@ def policy_scenario_sweep(spark: SparkSession, data_dir: str, output: str | None
         selection = select_loans(pose_each(candidates, policies))
         approvals = selection.decisions.where(is_approved())
         draft = table.draft(approvals.withColumnRenamed("problem", "scenario_id"))
-    outcomes = recheck(table.read(draft).withColumnRenamed("scenario_id", "problem"), selection.bounds)
+    stored = table.read(draft).withColumnRenamed("scenario_id", "problem")
+    outcomes = recheck(stored, selection.bounds)
     table.publish(draft)
     figures = ("approved_loans", "deployed", "profit", "weighted_risk", "msme_share")
     return scenarios.join(outcomes, F.col("scenario_id") == F.col("problem"), "left").select(
@@ -130,7 +138,8 @@ def reselect_past_runs(
     """Redo every saved run's selection beside the decisions made then; store each run's outcome."""
     warehouse = Warehouse(spark, output)
     table = warehouse.table("reselected_decisions")
-    past = read_input(spark, data_dir, "past_decisions").withColumnRenamed("approved", "was_approved")
+    past = read_input(spark, data_dir, "past_decisions")
+    past = past.withColumnRenamed("approved", "was_approved")
     selection = select_loans(pose(past, policy, per="run_id"))
     draft = table.draft(selection.decisions.drop("problem", "policy"))
     outcomes = recheck(pose(table.read(draft), policy, per="run_id"), selection.bounds)
@@ -140,7 +149,9 @@ def reselect_past_runs(
     return table.read(table.publish(draft)).select("run_id", "loan_id", "was_approved", "approved")
 
 
-def selection_gap(spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY) -> DataFrame:
+def selection_gap(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY
+) -> DataFrame:
     """Show how far each saved run's profit lies below the most that its candidates could earn."""
     past = read_input(spark, data_dir, "past_decisions")
     bounds = relax(pose(past, policy, per="run_id"), tolerance=5e-5)
@@ -161,7 +172,7 @@ def selection_gap(spark: SparkSession, data_dir: str, policy: Policy = STANDING_
 def constraint_prices(
     spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY
 ) -> DataFrame:
-    """Price the limits: the profit that one more rupee of budget, risk room or floor room brings."""
+    """Price the limits: the profit that one more rupee of room under each would bring."""
     with cached(read_candidates(spark, data_dir)) as candidates:
         relaxed = checkpoint(relax(pose(candidates, policy), tolerance=5e-6))
     names = ("budget_price", "risk_price", "msme_price")

@@ -68,7 +68,9 @@ def guarantee_impact(
     return review.guarantee_effect(_decisions(spark, data_dir), policy)
 
 
-def portfolio_mix(spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY) -> DataFrame:
+def portfolio_mix(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY
+) -> DataFrame:
     """Break each run down by purpose, to see where capital, risk and profit concentrate."""
     return review.purpose_mix(_decisions(spark, data_dir), policy)
 

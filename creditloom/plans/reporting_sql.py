@@ -49,7 +49,8 @@ FROM (SELECT run_id, unnest(['budget', 'risk', 'msme']) AS limit_name,
 
 BEST_REJECTED = f"""
 SELECT run_id,
-       row_number() OVER (PARTITION BY run_id ORDER BY {sql.PROFIT} DESC, loan_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY run_id ORDER BY {sql.PROFIT} DESC, loan_id)::INTEGER
+           AS place,
        loan_id, loan_amnt, {sql.ADJUSTED_PD} AS adjusted_pd, {sql.PROFIT} AS profit
 FROM past_decisions WHERE approved = 0 AND loan_amnt > 0 AND expected_interest IS NOT NULL
 QUALIFY place <= 20"""
@@ -59,7 +60,8 @@ SELECT run_id, msme_loans, msme_capital, guaranteed_loss, weighted_risk AS risk_
        if(deployed > 0, raw_at_risk / deployed, 0) AS risk_without, profit AS profit_with,
        profit_without
 FROM (SELECT run_id, {sql.TOTALS}, count(*) FILTER (approved = 1 AND {sql.IS_MSME}) AS msme_loans,
-             sum(if({sql.IS_MSME}, 0.8 * prob_default * loan_amnt * approved, 0)) AS guaranteed_loss,
+             sum(if({sql.IS_MSME}, 0.8 * prob_default * loan_amnt * approved, 0))
+                 AS guaranteed_loss,
              sum(prob_default * loan_amnt * approved) AS raw_at_risk,
              coalesce(sum(expected_interest * (1 - prob_default) * approved), 0) AS profit_without
       FROM past_decisions GROUP BY run_id)"""

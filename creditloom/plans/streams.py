@@ -35,7 +35,9 @@ def stream_csv_ingest(
     return loaded.select("file_name", *EXPORT_COLUMNS)
 
 
-def stream_feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feature_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a feature table at each loan's latest update, despite late and repeated deliveries."""
     warehouse = Warehouse(spark, output)
     latest = latest_features(_update_feed(data_dir, warehouse))
@@ -52,7 +54,9 @@ def stream_score_updates(
     return drain_into_files(scored, warehouse, "streamed_scores")
 
 
-def stream_daily_defaults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_defaults(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the daily share of updates that report a default, correcting earlier days."""
     warehouse = Warehouse(spark, output)
     days = monitors.daily_defaults(_update_feed(data_dir, warehouse))
@@ -64,7 +68,8 @@ def stream_default_alerts(
 ) -> DataFrame:
     """Raise one alert per run and approved loan when the feed reports that loan in default."""
     warehouse = Warehouse(spark, output)
-    feed, decisions = _update_feed(data_dir, warehouse), read_input(spark, data_dir, "past_decisions")
+    feed = _update_feed(data_dir, warehouse)
+    decisions = read_input(spark, data_dir, "past_decisions")
     return monitors.raise_default_alerts(feed, decisions, policy, warehouse)
 
 

@@ -63,7 +63,9 @@ def backtest(decisions: DataFrame, features: DataFrame, policy: Policy) -> DataF
     Only loans whose outcome ``features`` holds enter the sums.
     """
     outcomes = features.select("loan_id", "is_default")
-    judged = lookup(decisions, outcomes, ["loan_id"], table_rows=outcomes.count(), spread_by="run_id")
+    judged = lookup(
+        decisions, outcomes, ["loan_id"], table_rows=outcomes.count(), spread_by="run_id"
+    )
     defaulted = F.col("is_default")
     matched = defaulted.isNotNull()
     return judged.groupBy("run_id", "approved").agg(
@@ -100,8 +102,9 @@ def stress(
     decisions: DataFrame, policy: Policy, percents: Sequence[int] = (100, 125, 150, 200, 300)
 ) -> DataFrame:
     """Each run's risk and profit when all default probabilities are scaled to these percentages."""
-    stressed = decisions.withColumn("stress_pct", F.explode(constant(percents, "array<int>")))
-    stressed = stressed.withColumn("prob_default", F.expr("least(1, prob_default * stress_pct / 100)"))
+    levels = decisions.withColumn("stress_pct", F.explode(constant(percents, "array<int>")))
+    scaled = F.expr("least(1, prob_default * stress_pct / 100)")
+    stressed = levels.withColumn("prob_default", scaled)
     return portfolio_totals(stressed, policy, ["run_id", "stress_pct"]).select(
         "run_id",
         "stress_pct",

@@ -48,7 +48,9 @@ def within_limits(policy: PolicyLike, leeway: Column | float = LEEWAY) -> Column
     return F.least(*(slack for _, _, slack in _limits(policy).values())) >= -leeway
 
 
-def audit_limits(decisions: DataFrame, policy: PolicyLike, by: Sequence[str] = PER_RUN) -> DataFrame:
+def audit_limits(
+    decisions: DataFrame, policy: PolicyLike, by: Sequence[str] = PER_RUN
+) -> DataFrame:
     """Per group and limit: the ``actual`` sum, its ``bound``, the ``slack`` and ``satisfied``."""
     entries = [
         F.struct(

@@ -28,7 +28,7 @@ def with_prices(candidates: DataFrame, policy: Policy) -> DataFrame:
 
 
 def mark_chosen(candidates: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add ``approved``: 1 if ``chosen`` holds the candidate's ``loan_id``, however often, else 0."""
+    """Add ``approved``: 1 if ``chosen`` holds the ``loan_id``, however often, else 0."""
     once = chosen.select("loan_id").distinct().withColumn("approved", F.lit(1))
     return candidates.join(once, "loan_id", "left").fillna({"approved": 0})
 

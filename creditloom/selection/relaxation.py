@@ -11,8 +11,10 @@ problems", 2010). Three or four passes are usual.
 """
 
 import logging
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,7 +51,9 @@ def relax(
     return solved.unionByName(searched.rows.select(solved.columns))
 
 
-def per_problem(items: DataFrame, step, schema) -> DataFrame:
+def per_problem(
+    items: DataFrame, step: Callable[[pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
     """Run one of the ``tasks`` on each problem's items.
 
     The work is heavy for its bytes, so it is spread by hand rather than by the size of the shuffle.
@@ -58,8 +62,14 @@ def per_problem(items: DataFrame, step, schema) -> DataFrame:
     return spread.groupBy("problem").applyInArrow(step, from_arrow_schema(schema))
 
 
-def search_prices(loans: DataFrame, problems: PerProblem, tolerance: float) -> tuple[PerProblem, int]:
-    """The settled ``tasks.SEARCH`` row of each problem, and the passes that the slowest one took."""
+def search_prices(
+    loans: DataFrame, problems: PerProblem, tolerance: float
+) -> tuple[PerProblem, int]:
+    """The settled ``tasks.SEARCH`` row of each problem, and the passes that the slowest took."""
+
+    def step(table: pa.Table) -> pa.Table:
+        return tasks.improve_prices(table, tolerance)
+
     free = "array(0D, 0D, 0D)"
     start = ["problem", f"{free} AS tried", f"{free} AS prices", "double('inf') AS upper_bound"]
     active = PerProblem(problems.rows.selectExpr(start), problems.count)
@@ -67,11 +77,13 @@ def search_prices(loans: DataFrame, problems: PerProblem, tolerance: float) -> t
     while active.count:
         priced = active.attach(loans, "tried", how="inner")
         cells = bundle(with_cells(priced, len(settled) + 1), "surplus")
+        # The state goes along as one more row. A second join with it would square Spark's size
+        # estimate in every pass, and that number outlives a checkpoint.
         before = active.rows.select("problem", "tried", "prices", "upper_bound")
         state = checkpoint(
-            cells.groupBy("problem")
-            .cogroup(before.toDF(*before.columns).groupBy("problem"))
-            .applyInArrow(partial(tasks.improve_prices, tolerance), from_arrow_schema(tasks.SEARCH))
+            cells.unionByName(before, allowMissingColumns=True)
+            .groupBy("problem")
+            .applyInArrow(step, from_arrow_schema(tasks.SEARCH))
         )
         settled.append(state.where("settled"))
         unsettled = state.where("NOT settled")

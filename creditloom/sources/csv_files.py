@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.functions.literals import constant, quoted
 from creditloom.operators.ordered import in_order
+from creditloom.session import shuffle_partitions
 from creditloom.sources.files import Folder
+from creditloom.sources.inputs import MissingTableError
 
 # The texts that exporters write for a missing value.
 MISSING_VALUE_MARKERS = (
@@ -39,7 +42,7 @@ DELIVERY_ORDER = ("file_name", "piece", "position")
 # The column that holds the whole text of a record with more fields than the header, else null.
 OVERLONG_RECORD = "overlong_record"
 
-RECORDS_PER_PIECE = 100_000
+MIN_RECORDS_PER_PIECE, MAX_RECORDS_PER_PIECE = 2_000, 500_000
 MAX_BYTES_PER_TASK = 256 * 2**20
 
 # RFC 4180: a quote inside quotes is doubled, and no other character escapes anything.
@@ -67,7 +70,7 @@ def read_csv(
     Fields may hold line breaks, so Spark's reader gives each file to one task. Files larger than
     ``max_bytes_per_task`` are instead read as lines, in parallel, and put together into records.
     """
-    columns = columns or spark.read.options(**_FILE_OPTIONS).csv(path).columns
+    columns = columns or _header(spark, path)
     is_large = F.col("_metadata.file_size") > max_bytes_per_task
     position = F.monotonically_increasing_id()
     parser = spark.read.format("csv").options(**_FILE_OPTIONS)
@@ -94,16 +97,16 @@ def delivery_fingerprint(spark: SparkSession, path: str) -> str:
     return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
 
 
-def restore_csv_files(
-    records: DataFrame, folder: str, records_per_piece: int = RECORDS_PER_PIECE
-) -> None:
+def restore_csv_files(records: DataFrame, folder: str) -> None:
     """Write an archive of (``file_name``, ``record_no``, ``record_text``) as CSV files.
 
     One delivery can hold much of the archive, so each is written in pieces of bounded length that
     all start with its header, record 0: ``<folder>/file_name=<name>/piece=<n>/``. The pieces are
     written and later parsed side by side. ``folder`` must not exist yet.
     """
-    placed = records.withColumn("piece", F.expr(f"record_no DIV {records_per_piece}"))
+    even_share = records.count() // (4 * shuffle_partitions(records.sparkSession))
+    length = min(max(even_share, MIN_RECORDS_PER_PIECE), MAX_RECORDS_PER_PIECE)
+    placed = records.withColumn("piece", F.expr(f"record_no DIV {length}"))
     later_pieces = placed.where("piece > 0").select("file_name", "piece").distinct()
     repeated_headers = records.where("record_no = 0").join(later_pieces, "file_name")
     (
@@ -116,7 +119,16 @@ def restore_csv_files(
     )
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return spark.read.options(**_FILE_OPTIONS, recursiveFileLookup=True).csv(path).columns
+    except AnalysisException as error:
+        raise MissingTableError(f"cannot read a CSV header at {path}") from error
+
+
 def _text_schema(columns: Sequence[str]) -> str:
+    if clashes := sorted(set(columns) & {*DELIVERY_ORDER, OVERLONG_RECORD}):
+        raise ValueError(f"these column names are reserved: {', '.join(clashes)}")
     return ", ".join(f"{quoted(name)} string" for name in (*columns, OVERLONG_RECORD))
 
 
@@ -134,33 +146,38 @@ def _scan(
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each file's ``record`` texts with their ``position``, the header being the first.
+    """Each file's ``record`` texts, with the number of their first line as ``position``.
 
-    Quotes come in pairs, so a line begins a record exactly if an even number of them precedes it.
+    Quotes come in pairs, so the lines that hold an odd number of them alternately begin and end a
+    record of several lines. All lines outside such a stretch are whole records.
     """
-    counted = lines.withColumn("quotes", F.expr("""len(line) - len(replace(line, '"'))"""))
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    counted = lines.withColumns({"lines": F.lit(1), "odd": quotes % 2})
     numbered = (
         in_order(counted, ["start", "line_no"], ["file_name", "piece"])
-        .with_running_totals("quotes")
-        .with_column("begins", F.expr("int((running_quotes - quotes) % 2 = 0)"))
-        .with_running_totals("begins")
+        .with_running_totals("lines", "odd")
         .rows()
-        .withColumnRenamed("running_begins", "position")
-        .where(_or_fail(F.expr("total_quotes % 2 = 0"), "an unmatched quote"))
+        .withColumnRenamed("running_lines", "position")
+        .where(_or_fail(F.expr("total_odd % 2 = 0"), "an unmatched quote"))
+    )
+    is_whole = F.expr("odd = 0 AND running_odd % 2 = 0")
+    stretch = F.sort_array(F.collect_list(F.struct("position", "line")))
+    joined = (
+        numbered.where(~is_whole)
+        .groupBy("file_name", "piece", F.expr("(running_odd + 1) DIV 2"))
+        .agg(F.min("position").alias("position"), F.array_join(stretch["line"], "\n").alias("line"))
     )
-    is_whole = F.expr("begins = 1 AND quotes % 2 = 0")
-    joined = F.expr(r"array_join(sort_array(collect_list(struct(start, line_no, line))).line, '\n')")
-    broken = numbered.where(~is_whole).groupBy(*DELIVERY_ORDER).agg(joined.alias("record"))
-    return broken.union(numbered.where(is_whole).select(*DELIVERY_ORDER, "line"))
+    columns = [*DELIVERY_ORDER, F.col("line").alias("record")]
+    return numbered.where(is_whole).select(columns).union(joined.select(columns))
 
 
 def _parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.rtrim("record", F.lit("\r"))
+    text = F.expr(r"trim(TRAILING '\r' FROM record)")
     fields = F.inline(F.array(F.from_csv(text, _text_schema(columns), _DIALECT)))
     parsed = records.where(text != "").select(*DELIVERY_ORDER, fields)
     as_expected = F.array(*map(quoted, columns)).eqNullSafe(constant(columns, "array<string>"))
-    is_data = F.when(F.col("position") > 1, True).otherwise(~_or_fail(as_expected, "another header"))
-    return parsed.where(is_data)
+    is_header = F.when(F.col("position") == 1, _or_fail(as_expected, "another header"))
+    return parsed.where(is_header.isNull())
 
 
 def _or_fail(condition: Column, defect: str) -> Column:
@@ -174,7 +191,7 @@ def _clean(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     cleaned = {
         name: F.expr(f"IF({quoted(name)} IN ({markers}), NULL, {quoted(name)})") for name in columns
     }
-    # The parser hands over the text of short records too; the commas outside quotes tell them apart.
+    # The parser hands over the text of short records too; commas outside quotes tell them apart.
     separators = F.length(F.regexp_replace(OVERLONG_RECORD, '"[^"]*+"|[^",]++', ""))
     cleaned[OVERLONG_RECORD] = F.when(separators >= len(columns), F.col(OVERLONG_RECORD))
     return records.withColumns(cleaned)

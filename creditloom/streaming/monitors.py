@@ -31,8 +31,8 @@ _ALERT_SCHEMA = (
 def once_each(updates: DataFrame) -> DataFrame:
     """The first delivery of each ``update_id``.
 
-    Spark's streaming dedupe shuffles every copy to one task. Each task first drops the copies within
-    its own Arrow batches, so an update that is re-sent endlessly does not flood that task.
+    Spark's streaming dedupe shuffles every copy to one task. Each task first drops the copies
+    within its own Arrow batches, so an update that is re-sent endlessly does not flood that task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,9 @@ def raise_default_alerts(
     def alert(changed: DataFrame, batch_no: int) -> None:
         with cached(changed):
             size = changed.count()
-            hit = lookup(exposures, changed, ["loan_id"], table_rows=size, spread_by="run_id", how="inner")
+            hit = lookup(
+                exposures, changed, ["loan_id"], table_rows=size, spread_by="run_id", how="inner"
+            )
             alerts = hit.select("run_id", "loan_id", "update_id", "default_date", "retained_amount")
             table.upsert(alerts, ["run_id", "loan_id"], batch_no=batch_no)
 

@@ -53,8 +53,11 @@ def drain_into_table(
     A batch that is run again after a crash yields the same rows, so upserting it twice is harmless.
     """
     table = warehouse.table(name)
-    writer = changes.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda rows, no: table.upsert(rows, keys, batch_no=no)), warehouse, name)
+
+    def upsert(rows: DataFrame, batch_no: int) -> None:
+        table.upsert(rows, keys, batch_no=batch_no)
+
+    drain(changes.writeStream.outputMode("update").foreachBatch(upsert), warehouse, name)
     return table.read_or_empty(changes.schema)
 
 
@@ -93,5 +96,5 @@ def replay(rows: DataFrame, warehouse: Warehouse, name: str, schema: str) -> Dat
 
 
 def _stream_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-    return reader.schema(schema).parquet(folder)
+    limit = min(files_per_batch, MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)

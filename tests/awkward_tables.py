@@ -23,6 +23,8 @@ STATUSES = [
     *("Does not meet the credit policy. Status:Charged Off", "Late (16-30 days)"),
     *(" default ", "DEFAULT", "Default\t", None),
 ]
+DESCRIPTIONS = [None, None, 'a\n\n"b",\nc\n', "x\r\ny", "\\", "🙂é", "long " * 50]
+AMOUNTS = [0.0, -500.0, 2e7, *[1e4] * 6, *range(1000, 9000, 1000)]
 LOAN_IDS = ["4", "004", " 4", "", "é", "～", "🙂", *(str(number) for number in range(10, 303))]
 
 
@@ -50,7 +52,7 @@ def raw_record(draw: random.Random, loan_id: str | None) -> dict[str, str | None
             + ["Dec-1900", "Jan-2100", "mar-2023", "MAR-2023", " May-2020", "May-2020\n", None]
         ),
         "loan_status": draw.choice(STATUSES),
-        "loan_desc": draw.choice([None, None, 'a\n\n"b",\nc\n', "x\r\ny", "\\", "🙂é", "long " * 50]),
+        "loan_desc": draw.choice(DESCRIPTIONS),
         "purpose": draw.choice(PURPOSES),
         "addr_state": None,
         "dti": number(draw.choice([-1, 999, 12.5, 20])),
@@ -75,7 +77,8 @@ def awkward_tables() -> dict[str, list]:
     draw = random.Random(7)
 
     def some_id() -> str | None:
-        return "4" if draw.random() < 1 / 3 else draw.choice([*LOAN_IDS, *[None] * 9, "new", "newer"])
+        others = [*LOAN_IDS, *[None] * 9, "new", "newer"]
+        return "4" if draw.random() < 1 / 3 else draw.choice(others)
 
     booked = [_booked_loan(draw, loan_id) for loan_id in LOAN_IDS]
     scores = [0.07] * 5 + [0.0, 1.0, 0.29, 0.57, 0.58, None]
@@ -134,7 +137,7 @@ def _booked_loan(draw: random.Random, loan_id: str) -> dict:
         "pub_rec": sometimes(0.1),
         "revol_util": None,
         "term_months": sometimes(draw.choice([36.0, 36.0, 60.0, 0.0])),
-        "loan_amnt": sometimes(draw.choice([0.0, -500.0, 2e7, *[1e4] * 6, *range(1000, 9000, 1000)])),
+        "loan_amnt": sometimes(draw.choice(AMOUNTS)),
         "is_default": int(draw.random() < grade / 12),
         "expected_interest": sometimes(draw.choice([-300.0, 0.0, 2000.0, draw.uniform(0, 5000)])),
         "grade_num": sometimes(grade),
@@ -150,7 +153,8 @@ def _csv_records(draw: random.Random, some_id) -> list[tuple]:
         lines = [csv_line(list(EXPORT_COLUMNS), quote_all=file_name == "a")]
         for _ in range(size):
             fields = list(raw_record(draw, some_id()).values())
-            fields = draw.choice([fields] * 9 + [fields[:16], [], [*fields, None], [*fields, "a,b"]])
+            malformed = [fields[:16], [], [*fields, None], [*fields, "a,b"]]
+            fields = draw.choice([fields] * 9 + malformed)
             lines += [csv_line(fields, quote_all=file_name == "a")] * draw.choice([1, 1, 1, 2])
         if size:
             lines += [lines[0], " ", '""', "," * 20, "#5,NULL", "9," + "z" * 40_000, "Subtotal: 12"]
@@ -182,7 +186,9 @@ def _decisions(draw: random.Random) -> list[tuple]:
         for run_id, size in {5: 120, 6: 60, 8: 30, 9: 22, 12: 18, 13: 12, 15: 5}.items()
         for loan_id in draw.sample(LOAN_IDS, size)
     ]
-    always_back = [(run, "4", 100.0, "car", 10.0, 0.05, draw.randrange(2)) for run in range(20, 140)]
+    always_back = [
+        (run, "4", 100.0, "car", 10.0, 0.05, draw.randrange(2)) for run in range(20, 140)
+    ]
     return on_every_limit + nothing_deployed + ordinary + always_back
 
 

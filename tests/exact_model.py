@@ -28,7 +28,8 @@ def fit(x: pd.DataFrame, label: pd.Series, c: float = 1.0) -> pd.Series:
     w = np.zeros(a.shape[1])
     for _ in range(200):
         p = _sigmoid(a @ w)
-        step = np.linalg.solve((a.T * p * (1 - p)) @ a + np.diag(penalty), a.T @ (p - y) + penalty * w)
+        hessian = (a.T * p * (1 - p)) @ a + np.diag(penalty)
+        step = np.linalg.solve(hessian, a.T @ (p - y) + penalty * w)
         w -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-11:
             return pd.Series(w, dense.columns)
@@ -43,7 +44,8 @@ def predict(x: pd.DataFrame, weights: pd.Series) -> pd.Series:
 def objective(x: pd.DataFrame, label: pd.Series, weights: pd.Series) -> float:
     """Summed log loss plus half the squared weights, the intercept aside."""
     logit = x.assign(intercept=1.0) @ weights
-    return (np.logaddexp(0, logit) - label * logit).sum() + (weights.drop("intercept") ** 2).sum() / 2
+    loss = np.logaddexp(0, logit) - label * logit
+    return loss.sum() + (weights.drop("intercept") ** 2).sum() / 2
 
 
 def train_and_score(

@@ -35,7 +35,7 @@ def fractional_optimum(terms: pd.DataFrame, policy: Policy) -> float:
 
 
 def assert_near_best(decisions: pd.DataFrame, policy: Policy, best: float | None = None) -> float:
-    """Check limits and profit against ``best``, by default the fractional optimum; give the profit."""
+    """The profit, once checked for limits and against ``best``, or the fractional optimum."""
     terms = knapsack_terms(decisions, policy)
     chosen = terms.loc[decisions.index[decisions.approved == 1]].sum()
     assert chosen.capital <= policy.budget and max(chosen.risk, chosen.floor) <= 1e-6

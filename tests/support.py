@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from creditloom.schemas import EXPORT_COLUMNS, NUMERIC_FEATURES, REQUIRED_COLUMNS
 
-TEXT, DOUBLE, INT, LONG, TIME = pa.string(), pa.float64(), pa.int32(), pa.int64(), pa.timestamp("us")
+TEXT, DOUBLE, INT, LONG = pa.string(), pa.float64(), pa.int32(), pa.int64()
+TIME = pa.timestamp("us")
 
 TABLE_COLUMNS = {
     "loan_csv_records": {"file_name": TEXT, "record_no": LONG, "record_text": TEXT},

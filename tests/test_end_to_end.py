@@ -49,7 +49,8 @@ def test_a_repeated_id_keeps_its_first_record_by_file_name_and_place(spark, tmp_
     records += [("a", 200_000, "7,,222"), ("a", 200_001, "7,,333"), ("a", 1_000_000, "7,,444")]
     data_dir = write_tables(tmp_path / "tables", loan_csv_records=records)
     end_to_end.csv_to_portfolio(spark, data_dir, warehouse.root)
-    assert tuples(warehouse.read(stages.FEATURES).select("loan_id", "loan_amnt")) == [("7", 222), ("8", 1)]
+    amounts = warehouse.read(stages.FEATURES).select("loan_id", "loan_amnt")
+    assert tuples(amounts) == [("7", 222), ("8", 1)]
 
 
 def test_a_run_repeats_only_what_is_unfinished_or_out_of_date(csv_folder, warehouse, monkeypatch):
@@ -104,7 +105,9 @@ def test_command_line(spark, csv_folder, small_dir, warehouse, capsys):
     cli.main(["run", "--csv", str(csv_folder), "--output", warehouse.root, "--stage", "ingest"])
     assert warehouse.table(stages.RAW).current() and not warehouse.table(stages.FEATURES).current()
 
-    cli.main(["job", "portfolio_summary", "--data", small_dir, "--budget=9", "--output", warehouse.root])
+    cli.main(
+        ["job", "portfolio_summary", "--data", small_dir, "--budget=9", "--output", warehouse.root]
+    )
     assert set(frame(warehouse.read("results/portfolio_summary")).budget) == {9}
 
     with pytest.raises(SystemExit):

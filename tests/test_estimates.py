@@ -25,7 +25,9 @@ def test_tied_scores_count_half(spark):
 def test_quantile_estimates_lie_near_their_rank(spark, data_dir):
     book = frame(run_sql("FROM booked_loans", data_dir))
     found = frame(book_statistics.approx_feature_quantiles(spark, data_dir), ["feature", "pct"])
-    assert set(found.index) == {(f, p) for f in NUMERIC_FEATURES for p in (1, 5, 25, 50, 75, 95, 99)}
+    assert set(found.index) == {
+        (f, p) for f in NUMERIC_FEATURES for p in (1, 5, 25, 50, 75, 95, 99)
+    }
     for (feature, pct), row in found.iterrows():
         values = book[feature].dropna()
         assert row.loans == len(values)
@@ -62,13 +64,17 @@ def test_large_distinct_estimates_are_close_and_ignore_repeats(spark):
 
 def test_auc_by_purpose_is_close_in_every_group(spark, data_dir):
     scored = frame(run_sql(f"FROM {shared_sql.SCORED_LOANS}", data_dir)).fillna({"purpose": "null"})
-    found = frame(scoring.approx_auc_by_purpose(spark, data_dir).fillna({"purpose": "null"}), "purpose")
+    found = frame(
+        scoring.approx_auc_by_purpose(spark, data_dir).fillna({"purpose": "null"}), "purpose"
+    )
     assert set(found.index) == set(scored.purpose)
     for purpose, loans in scored.groupby("purpose"):
         row, defaults = found.loc[purpose], loans.is_default.sum()
         assert (row.defaults, row.non_defaults) == (defaults, len(loans) - defaults)
         if 0 < defaults < len(loans):
-            assert row.auc == pytest.approx(pairwise_auc(loans.is_default, loans.prob_default), abs=0.005)
+            assert row.auc == pytest.approx(
+                pairwise_auc(loans.is_default, loans.prob_default), abs=0.005
+            )
         else:
             assert np.isnan(row.auc)
 

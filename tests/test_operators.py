@@ -1,5 +1,7 @@
 """The general operators equal their plain counterparts, and spread a key that holds many rows."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from creditloom.operators.dedupe import first_per_key
 from creditloom.operators.lookup import MAX_BROADCAST_ROWS, lookup
 from creditloom.operators.medians import summarize
 from creditloom.operators.ordered import in_order
+from creditloom.operators.sampling import any_sample, hash_sample
 from tests.support import frame, plan_of, tuples
 
 
@@ -44,7 +47,9 @@ def test_ordered_rows_equal_plain_windows(skewed, group):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how, no_automatic_broadcast):
     table = spark.range(400).selectExpr("id AS key", "-id AS found")
-    joined = lookup(skewed, table, ["key"], table_rows=MAX_BROADCAST_ROWS + 1, spread_by="id", how=how)
+    joined = lookup(
+        skewed, table, ["key"], table_rows=MAX_BROADCAST_ROWS + 1, spread_by="id", how=how
+    )
     assert tuples(joined) == tuples(skewed.join(table, "key", how))
     assert "SortMergeJoin" in plan_of(joined)
     assert largest_partition_share(joined) < 0.2
@@ -68,7 +73,7 @@ def test_summaries_are_exact_for_awkward_distributions(spark):
         }
     )
     part_no = np.arange(size) % 3
-    rows = spark.createDataFrame(columns.assign(part_no=part_no.astype("int32"))).replace(np.nan, None)
+    rows = spark.createDataFrame(columns.assign(part_no=part_no)).replace(np.nan, None)
     samples = [[0, 1, 2], [0], [1, 2], []]
     for sample, found in zip(samples, summarize(rows, list(columns), samples), strict=True):
         wanted = columns[np.isin(part_no, sample)].dropna(axis=1, how="all")
@@ -92,6 +97,15 @@ def test_correlations_keep_their_digits_and_notice_a_column_constant_in_a_pair(s
         assert correlation == expected
 
 
+@pytest.mark.parametrize("expected_rows", [0, 24_000, 10**7])
+def test_samples_do_not_depend_on_the_expected_size(skewed, expected_rows):
+    ids = skewed.select(F.col("id").cast("string"))
+    digests = sorted(hashlib.md5(str(number).encode()).hexdigest() for number in range(24_000))
+    sample = hash_sample(ids, "id", 50, expected_rows).select("sample_no", "digest")
+    assert tuples(sample) == list(enumerate(digests[:50], start=1))
+    assert any_sample(ids, "id", 50, expected_rows).distinct().count() == 50
+
+
 def test_a_bounded_fetch_never_returns_a_part(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 3 things"):

@@ -88,7 +88,9 @@ def test_whole_book_lends_a_fifth_of_eligible_demand(spark, sample_dir):
 
 def test_applicant_batch_is_the_hash_sample(spark, sample_dir):
     found = frame(portfolio.select_applicant_batch(spark, sample_dir), "loan_id")
-    assert found.index.equals(frame(portfolio.candidate_hash_sample(spark, sample_dir), "loan_id").index)
+    assert found.index.equals(
+        frame(portfolio.candidate_hash_sample(spark, sample_dir), "loan_id").index
+    )
     assert_near_best(found, STANDING_POLICY)
 
 
@@ -106,9 +108,12 @@ def test_sweep_describes_the_stored_sets(spark, request, tables, tmp_path):
     assert list(found.index) == list(policies)
     for scenario, policy in policies.items():
         chosen = candidates.index.isin(stored.loan_id[stored.scenario_id == scenario])
-        profit, row = assert_near_best(candidates.assign(approved=chosen), policy), found.loc[scenario]
+        profit = assert_near_best(candidates.assign(approved=chosen), policy)
+        row = found.loc[scenario]
         assert (row.evaluated, row.approved_loans) == (len(candidates), chosen.sum())
-        assert (row.deployed, row.profit) == pytest.approx((candidates.loan_amnt[chosen].sum(), profit))
+        assert (row.deployed, row.profit) == pytest.approx(
+            (candidates.loan_amnt[chosen].sum(), profit)
+        )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -121,7 +126,9 @@ def test_problems_too_large_for_a_task_are_solved_through_cells(spark, request,
     for problem, policy in policies.items():
         assert_near_best(decisions.loc[problem], policy)
         best = fractional_optimum(knapsack_terms(decisions.loc[problem], policy), policy)
-        assert list(relaxed.loc[problem, ["value", "upper_bound"]]) == pytest.approx([best] * 2, rel=2e-6)
+        assert list(relaxed.loc[problem, ["value", "upper_bound"]]) == pytest.approx(
+            [best] * 2, rel=2e-6
+        )
 
 
 def test_choice_does_not_depend_on_layout_or_join_method(spark, sample_dir, monkeypatch):
@@ -184,13 +191,16 @@ def test_past_runs_are_reselected_and_bounded(spark, request, tables, tmp_path):
         kept = min(5e7 - was.deployed, 0.1 * was.deployed - was.capital_at_risk) >= -1e-6
         kept &= was.msme_capital - 0.015 * was.deployed >= -1e-6
         assert gaps.status[run_id] == ("Feasible" if kept else "Infeasible")
-        assert list(gaps.loc[run_id, "profit":]) == pytest.approx([was.profit, best, best - was.profit], abs=0.01)
+        assert list(gaps.loc[run_id, "profit":]) == pytest.approx(
+            [was.profit, best, best - was.profit], abs=0.01
+        )
 
 
 def test_large_and_small_runs_are_solved_in_one_job(spark, sample_dir):
     past = read_input(spark, sample_dir, "past_decisions").drop("approved")
     selection = select_loans(pose(past, STANDING_POLICY, per="run_id"), max_loans_per_task=100)
-    decisions, bounds = frame(selection.decisions, ["run_id", "loan_id"]), frame(selection.bounds, "problem")
+    decisions = frame(selection.decisions, ["run_id", "loan_id"])
+    bounds = frame(selection.bounds, "problem")
     assert len(decisions) == past.count()
     for run_id, bound in bounds.upper_bound.items():
         assert assert_near_best(decisions.loc[run_id], STANDING_POLICY) <= bound + 1e-6
@@ -207,8 +217,12 @@ def test_prices_and_frontier(spark, request, tables):
     assert bound == pytest.approx(fractional_optimum(terms, STANDING_POLICY), rel=1e-5)
 
     policies = {pct: Policy(risk_ceiling=pct / 100) for pct in range(1, 21)}
-    wanted = {pct: fractional_optimum(knapsack_terms(candidates, p), p) for pct, p in policies.items()}
-    assert dict(tuples(portfolio.risk_return_frontier(spark, data_dir))) == pytest.approx(wanted, rel=1e-3)
+    wanted = {
+        pct: fractional_optimum(knapsack_terms(candidates, p), p) for pct, p in policies.items()
+    }
+    assert dict(tuples(portfolio.risk_return_frontier(spark, data_dir))) == pytest.approx(
+        wanted, rel=1e-3
+    )
 
 
 @pytest.mark.parametrize("max_loans_per_task", [50, 20_000])
@@ -233,7 +247,8 @@ def test_a_selection_that_fails_its_recheck_leaves_the_old_results(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "setting", [{"budget": -1}, {"budget": float("nan")}, {"risk_ceiling": 1.1}, {"msme_floor": -0.1}]
+    "setting",
+    [{"budget": -1}, {"budget": float("nan")}, {"risk_ceiling": 1.1}, {"msme_floor": -0.1}],
 )
 def test_impossible_policies_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

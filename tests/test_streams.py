@@ -74,7 +74,9 @@ def test_landed_files_are_loaded_once_and_long_records_set_aside(tmp_path, wareh
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_approvals_keep_the_limits_and_come_near_hindsight(spark, sample_dir, tmp_path, after_publishing):
+def test_approvals_keep_the_limits_and_come_near_hindsight(
+    spark, sample_dir, tmp_path, after_publishing
+):
     job = streams.stream_loan_approvals
     crash_in_second_batch(job, spark, sample_dir, str(tmp_path), after_publishing)
     decisions = frame(job(spark, sample_dir, str(tmp_path)), "loan_id")
