@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.features.build import NUMBER_PARSERS, parsed
 from creditloom.functions import encoding
 from creditloom.functions.literals import literal_table, quoted
-from creditloom.functions.measures import total
+from creditloom.functions.measures import merge_lane, total
 from creditloom.functions.pricing import level_installment
 from creditloom.operators.lookup import lookup
 from creditloom.policy import MSME_PURPOSE
@@ -82,14 +82,21 @@ def code_audit(raw: DataFrame) -> DataFrame:
 
 def with_faults(raw: DataFrame) -> DataFrame:
     """Add ``faults``: a (``column_name``, ``reason``, ``raw_value``) per faulty column, or null."""
-    faults = F.concat(
-        _fault("id", "missing_id", F.expr("id IS NULL")),
-        _fault("id", "repeated_id", F.expr("row_no > first_row_no")),
-        *(_lost(name, "not_a_number", parsed(name)) for name in NUMBER_PARSERS),
-        _lost("grade", "unknown_grade", encoding.encode_grade(F.col("grade"))),
+    checks = {
+        ("id", "missing_id"): F.expr("id IS NULL"),
+        ("id", "repeated_id"): F.expr("row_no > first_row_no"),
+        **{(name, "not_a_number"): _is_lost(name, parsed(name)) for name in NUMBER_PARSERS},
+        ("grade", "unknown_grade"): _is_lost("grade", encoding.encode_grade(F.col("grade"))),
+    }
+    failed = {f"{column}_{reason}": check for (column, reason), check in checks.items()}
+    entries = ", ".join(
+        f"IF({column}_{reason}, array(struct("
+        f"'{column}' AS column_name, '{reason}' AS reason, {column} AS raw_value)), array())"
+        for column, reason in checks
     )
-    checked = _join_repeats(raw, "left").select(*map(quoted, raw.columns), faults.alias("faults"))
-    return checked.withColumn("faults", F.expr("IF(size(faults) > 0, faults, NULL)"))
+    faults = f"IF({' OR '.join(failed)}, concat({entries}), NULL) AS faults"
+    checked = _join_repeats(raw, "left").withColumns(failed)
+    return checked.selectExpr(*map(quoted, raw.columns), faults)
 
 
 def list_faults(quarantined: DataFrame) -> DataFrame:
@@ -135,20 +142,22 @@ def estimate_distinct_loans(raw: DataFrame) -> DataFrame:
         # The sketch skips empty text, which is an id like any other, so it is given hashes.
         return F.theta_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
 
-    by_purpose = raw.groupBy("purpose").agg(
-        F.count("*").alias("records"),
-        sketch("id").alias("loans"),
-        sketch("member_id").alias("borrowers"),
-    )
-    overall = by_purpose.agg(
-        total("records").alias("records"),
-        F.theta_union_agg("loans", _SKETCH_BITS).alias("loans"),
-        F.theta_union_agg("borrowers", _SKETCH_BITS).alias("borrowers"),
-    )
+    def estimate(name: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+
+    empty_total = literal_table(raw.sparkSession, [(True,)], "is_total boolean")
     return (
-        by_purpose.select(F.lit(False).alias("is_total"), "*")
-        .unionByName(overall.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
-        .withColumns({name: F.theta_sketch_estimate(name) for name in ("loans", "borrowers")})
+        raw.withColumn("lane", merge_lane())
+        .groupBy("lane", "purpose")
+        .agg(
+            F.count("*").alias("records"),
+            sketch("id").alias("loans"),
+            sketch("member_id").alias("borrowers"),
+        )
+        .withColumn("is_total", F.expr("explode(array(false, true))"))
+        .unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("is_total", F.expr("IF(is_total, NULL, purpose)").alias("purpose"))
+        .agg(total("records").alias("records"), estimate("loans"), estimate("borrowers"))
     )
 
 
@@ -218,10 +227,5 @@ def _value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
     return cells.groupBy("column_name", "raw_value").agg(F.count("*").alias("records"))
 
 
-def _lost(column: str, reason: str, reading: Column) -> Column:
-    return _fault(column, reason, F.col(column).isNotNull() & reading.isNull())
-
-
-def _fault(column: str, reason: str, found: Column) -> Column:
-    fault = f"struct('{column}' AS column_name, '{reason}' AS reason, {column} AS raw_value)"
-    return F.when(found, F.expr(f"array({fault})")).otherwise(F.array())
+def _is_lost(column: str, reading: Column) -> Column:
+    return F.col(column).isNotNull() & reading.isNull()

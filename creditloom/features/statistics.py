@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.build import build_features
 from creditloom.functions.literals import constant, literal_table
-from creditloom.functions.measures import total
+from creditloom.functions.measures import merge_lane, total
 from creditloom.functions.parsing import parse_month
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.distribution import column_name, long_form, with_decile_bins
@@ -16,6 +16,9 @@ from creditloom.schemas import NUMERIC_FEATURES
 # Keeps a bin that is empty on one side from making the stability index infinite.
 _LEAST_BIN_SHARE = 0.0001
 
+# A KLL sketch of this size misses a rank by under 0.02% of the rows in 99 cases of 100.
+_SKETCH_SIZE = 16_384
+
 
 def class_balance(features: DataFrame) -> DataFrame:
     """Loans per default label, in ascending order of the label."""
@@ -63,21 +66,30 @@ def vintage_rates(dated: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(
-    features: DataFrame,
-    percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    rank_error: float = 0.0005,
+    features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Sketched percentiles of each numeric feature, off by at most ``rank_error`` of its rows."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    accuracy = round(1 / rank_error)
+    """Percentiles of each numeric feature from KLL sketches, well within 0.1% of their rank."""
     sketches = ", ".join(
         f"struct('{name}' AS feature, count({name}) AS loans,"
-        f" percentile_approx(double({name}), array({fractions}), {accuracy}) AS estimates)"
+        f" kll_sketch_agg_double(double({name}), {_SKETCH_SIZE}) AS sketch)"
         for name in NUMERIC_FEATURES
     )
+    # An empty group per feature keeps every feature in the report of an empty table.
+    no_loans = literal_table(features.sparkSession, zip(NUMERIC_FEATURES), "feature string")
+    ranks = ", ".join(f"{percent / 100}D" for percent in percents)
+    estimates = f"IF(loans > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), NULL)"
     return (
-        features.selectExpr(f"array({sketches}) AS sketches")
+        features.withColumn("lane", merge_lane())
+        .groupBy("lane")
+        .agg(F.expr(f"array({sketches}) AS sketches"))
         .select(F.inline("sketches"))
+        .unionByName(no_loans, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            total("loans").alias("loans"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
+        .selectExpr("feature", "loans", f"{estimates} AS estimates")
         .select("*", F.posexplode(constant(percents, "array<int>")).alias("place", "pct"))
         .selectExpr("feature", "pct", "loans", "estimates[place] AS estimate")
     )

@@ -1,4 +1,4 @@
-"""Sums and ratios as reports show them: 0 rather than null or an error where nothing counts."""
+"""Helpers for aggregations. Sums and ratios are 0, not null or an error, if nothing counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,5 +16,13 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, _column(part) / whole).otherwise(0.0)
 
 
+def merge_lane() -> Column:
+    """A key that deals the input partitions into 256 groups.
+
+    A sketch can take a megabyte per partition. Merged by lane first, they never all meet in a task.
+    """
+    return F.spark_partition_id() % 256
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -22,8 +22,13 @@ _AUC = f"try_divide(sum(defaults * (running_non_defaults - non_defaults / 2)), {
 
 
 def scored_loans(features: DataFrame, scores: DataFrame) -> DataFrame:
-    """The feature rows that have a score, with that ``prob_default``."""
-    return features.join(scores.select("loan_id", "prob_default").dropna(), "loan_id")
+    """The feature rows that have a score, with that ``prob_default``.
+
+    Both tables grow with the book. Judging by their compressed size, Spark would broadcast one of
+    them up to millions of rows, so the hint asks for a shuffle.
+    """
+    known = scores.select("loan_id", "prob_default").where("prob_default IS NOT NULL")
+    return features.join(known.hint("merge"), "loan_id")
 
 
 def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import cached, checkpoint
 
-# A lookup table of a few narrow columns takes some tens of megabytes at this size.
-MAX_BROADCAST_ROWS = 500_000
+# A lookup table of a few narrow columns takes under 100 MB at this size.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _PROBE_FRACTION = 0.01
 _SLOTS_PER_TASK = 32

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.formatting import format_inr
 from creditloom.functions.measures import total
 from creditloom.functions.pricing import adjusted_pd, is_msme, profit_at
+from creditloom.model.evaluation import scored_loans
 from creditloom.operators.ordered import in_order
 from creditloom.policy import Policy
 from creditloom.schemas import CANDIDATE_COLUMNS
@@ -13,10 +14,8 @@ from creditloom.sources.scratch import cached
 
 
 def candidates_of(features: DataFrame, scores: DataFrame) -> DataFrame:
-    """Feature rows joined to their scores. Both sides grow with the book, so neither is hinted."""
-    joined = features.join(scores, "loan_id")
-    known = joined.where("loan_amnt IS NOT NULL AND prob_default IS NOT NULL")
-    return known.select(*CANDIDATE_COLUMNS)
+    """The feature rows that have an amount and a score, in the layout of a candidate."""
+    return scored_loans(features, scores).where("loan_amnt IS NOT NULL").select(*CANDIDATE_COLUMNS)
 
 
 def with_prices(candidates: DataFrame, policy: Policy) -> DataFrame:

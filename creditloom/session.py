@@ -1,7 +1,12 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,13 +32,33 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
+            .config(SHUFFLE_PARTITIONS, local_cores)
             .config("spark.driver.memory", local_memory)
             .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         )
     return builder.getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM, as under ``local[8]``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks into which this session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many tasks to divide work. A local session that does not say gets one per core."""
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

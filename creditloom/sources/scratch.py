@@ -10,10 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.session import preferring, runs_in_one_process
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own JVM, as under ``local[8]``."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+# Lets Spark size a cache's partitions by its data, so that small caches do not cost many tasks.
+_FITTED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,7 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    with preferring(rows.sparkSession, _FITTED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

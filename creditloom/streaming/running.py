@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from creditloom.session import shuffle_partitions
+from creditloom.session import SHUFFLE_PARTITIONS, preferring, shuffle_partitions
 from creditloom.sources.inputs import input_path, read_input
 from creditloom.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 _LEAST_ROWS_PER_FILE = 10_000
 
-# State per loan or update outgrows the heap. These apply unless the session chose otherwise.
+# State per loan or update outgrows the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,16 +29,10 @@ _STATE_ON_DISK = {
 
 def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Run the stream called ``name`` until it has taken in everything that has arrived so far."""
-    conf = warehouse.spark.conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+    spark = warehouse.spark
     writer = writer.option("checkpointLocation", warehouse.path(f"_streams/{name}"))
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
+    with preferring(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
