@@ -31,11 +31,6 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def sql_text(value: str) -> str:
-    """SQL for exactly this text. Spelling it in bytes keeps data from being read as SQL."""
-    return f"string(X'{value.encode().hex()}')"
-
-
 def quoted(name: str) -> str:
     """A column name in the form that Spark takes literally, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

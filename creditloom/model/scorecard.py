@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.literals import constant, literal_table, sql_double, sql_text
+from creditloom.functions.literals import constant, literal_table, sql_double
 from creditloom.operators.bounded import collect_at_most
 from creditloom.schemas import NUMERIC_FEATURES
 
@@ -67,6 +67,11 @@ class Term(NamedTuple):
         """The model input for the value ``x``."""
         return (x - self.center) / self.scale
 
+    def input_sql(self) -> str:
+        """SQL for a numeric term's model input in a feature row."""
+        filled = f"coalesce({self.feature}, {sql_double(self.fill_value)})"
+        return f"(({filled} - {sql_double(self.center)}) / {sql_double(self.scale)})"
+
     def contribution(self, x: float) -> float:
         """What the value ``x`` adds to the logit."""
         return self.weight * self.standardize(x)
@@ -87,6 +92,11 @@ class Scorecard:
         return (Term(INTERCEPT, weight=self.intercept), *self.terms)
 
 
+def split_terms(terms: Sequence[Term]) -> tuple[list[Term], list[Term]]:
+    """The numeric terms and the purpose indicators, each in their given order."""
+    return [t for t in terms if t.purpose is None], [t for t in terms if t.purpose is not None]
+
+
 def load_scorecards(saved: DataFrame) -> dict[int, Scorecard]:
     """The scorecards of a table in ``SCORECARD_SCHEMA`` by ascending id, less any unknown terms."""
     terms = defaultdict(dict)
@@ -138,8 +148,16 @@ def with_scores_by(features: DataFrame, cards: Sequence[Scorecard], card_no: Col
 
 
 def model_inputs(terms: Sequence[Term]) -> Column:
-    """A feature row's filled and standardised inputs as an array, in the order of ``terms``."""
-    return F.expr(f"array({', '.join(map(_input_sql, terms))})").cast("array<double>")
+    """A feature row's filled and standardised inputs as an array: numeric ones, then indicators."""
+    numeric, indicators = split_terms(terms)
+    purposes = constant([term.purpose for term in indicators], "array<string>")
+    off, on = (constant([t.standardize(x) for t in indicators], "array<double>") for x in (0, 1))
+    place = F.array_position(purposes, F.col("purpose")).cast("int")
+    one_on = F.concat(
+        F.slice(off, 1, place - 1), F.slice(on, place, 1), F.slice(off, place + 1, len(indicators))
+    )
+    values = F.expr(f"array({', '.join(term.input_sql() for term in numeric)})")
+    return F.concat(values.cast("array<double>"), F.when(place > 0, one_on).otherwise(off))
 
 
 def score_under_each(features: DataFrame, cards: dict[int, Scorecard]) -> DataFrame:
@@ -149,41 +167,12 @@ def score_under_each(features: DataFrame, cards: dict[int, Scorecard]) -> DataFr
     return scored.drop("card_no")
 
 
-def top_reasons(features: DataFrame, card: Scorecard, count: int = 3) -> DataFrame:
-    """Per loan, the ``count`` terms that raise its logit most. Ties go by the term's name."""
-    terms = sorted(card.terms) or [Term(NUMERIC_FEATURES[0])]
-    entries = ", ".join(
-        f"struct(-({sql_double(term.weight)} * {_input_sql(term)}) AS relief, {no} AS term_no)"
-        for no, term in enumerate(terms)
-    )
-    leading = f"posexplode(slice(sort_array(array({entries})), 1, {count})) AS (place, entry)"
-    names = constant([term.feature for term in terms], "array<string>")
-    return (
-        features.selectExpr("loan_id", leading)
-        .where("entry.relief < 0")
-        .select(
-            "loan_id",
-            (F.col("place") + 1).alias("place"),
-            names[F.col("entry.term_no")].alias("feature"),
-            (-F.col("entry.relief")).alias("contribution"),
-        )
-    )
-
-
-def _input_sql(term: Term) -> str:
-    if term.purpose is not None:
-        on, off = sql_double(term.standardize(1)), sql_double(term.standardize(0))
-        return f"IF(purpose <=> {sql_text(term.purpose)}, {on}, {off})"
-    filled = f"coalesce({term.feature}, {sql_double(term.fill_value)})"
-    return f"(({filled} - {sql_double(term.center)}) / {sql_double(term.scale)})"
-
-
 def _as_struct(card: Scorecard) -> dict:
     """A scorecard in the layout of ``_CARD_TYPE``."""
-    numeric = {name: Term(name) for name in NUMERIC_FEATURES}
-    numeric.update((term.feature, term) for term in card.terms if term.purpose is None)
+    weighted, indicators = split_terms(card.terms)
+    numeric = {name: Term(name) for name in NUMERIC_FEATURES} | {t.feature: t for t in weighted}
     # Spark searches a map from the front, and an indicator's center is its purpose's share.
-    indicators = sorted((t for t in card.terms if t.purpose is not None), key=lambda t: -t.center)
+    indicators.sort(key=lambda term: -term.center)
     return {
         "base": card.intercept + sum(term.contribution(0) for term in indicators),
         "offsets": {term.purpose: term.slope for term in indicators},

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.model import evaluation
 from creditloom.model.calibration import with_calibrated_pd
-from creditloom.model.scorecard import (
-    load_scorecards,
-    newest_scorecard,
-    score_under_each,
-    top_reasons,
-)
+from creditloom.model.reasons import top_reasons
+from creditloom.model.scorecard import load_scorecards, newest_scorecard, score_under_each
 from creditloom.sources.inputs import read_input
 
 
