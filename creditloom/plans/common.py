@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.selection.candidates import candidates_of
 from creditloom.sources.csv_files import restore_csv_files
-from creditloom.sources.inputs import read_input
-from creditloom.sources.scratch import new_folder
+from creditloom.sources.files import Folder, fingerprint
+from creditloom.sources.inputs import input_path, read_input
+from creditloom.sources.scratch import unique_name
+from creditloom.sources.warehouse import Warehouse
 
 
-def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived CSV records to a new shared folder as files, and return its path."""
-    folder = new_folder(spark, "deliveries")
-    restore_csv_files(read_input(spark, data_dir, "loan_csv_records"), folder)
+def restore_deliveries(warehouse: Warehouse, data_dir: str) -> str:
+    """The folder in which the warehouse holds the archived CSV records as files.
+
+    They are written unless a finished copy of the same archive is there, so a restart sees the same
+    files as the run before it.
+    """
+    spark, archive = warehouse.spark, "loan_csv_records"
+    records = read_input(spark, data_dir, archive)
+    copies = Folder(spark, warehouse.path("deliveries"))
+    state = fingerprint(spark, input_path(data_dir, archive))
+    for name in copies.names(f"{state}-*"):
+        if copies.names(f"{name}/_SUCCESS"):
+            return f"{copies.path}/{name}"
+    folder = f"{copies.path}/{unique_name(state)}"
+    restore_csv_files(records, folder)
     return folder
 
 

@@ -14,7 +14,8 @@ from creditloom.plans.common import restore_deliveries
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import EXPORT_COLUMNS
 from creditloom.selection.candidates import candidates_of
-from creditloom.sources.csv_files import DELIVERY_ORDER, delivery_fingerprint
+from creditloom.sources.csv_files import DELIVERY_ORDER
+from creditloom.sources.files import fingerprint
 from creditloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -120,7 +121,7 @@ class PortfolioRun:
             return {name: self.warehouse.table(name).require().number for name in names}
 
         if stage == "ingest":
-            return {"files": delivery_fingerprint(self.warehouse.spark, self.csv_path)}
+            return {"files": fingerprint(self.warehouse.spark, self.csv_path)}
         if stage == "features":
             return versions(stages.RAW)
         if stage == "train":
@@ -135,7 +136,8 @@ def csv_to_portfolio(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
 ) -> DataFrame:
     """Take the archived CSV deliveries through every stage and report the outcome in one row."""
-    deliveries = restore_deliveries(spark, data_dir)
-    run = PortfolioRun(deliveries, Warehouse(spark, output), policy, columns=EXPORT_COLUMNS)
+    warehouse = Warehouse(spark, output)
+    deliveries = restore_deliveries(warehouse, data_dir)
+    run = PortfolioRun(deliveries, warehouse, policy, columns=EXPORT_COLUMNS)
     run.resume()
     return run.report()

@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 def ingest_loan_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files as the all-text raw table, setting over-long records aside."""
-    deliveries = restore_deliveries(spark, data_dir)
-    raw = stages.store_raw(Warehouse(spark, output), deliveries, EXPORT_COLUMNS)
+    warehouse = Warehouse(spark, output)
+    raw = stages.store_raw(warehouse, restore_deliveries(warehouse, data_dir), EXPORT_COLUMNS)
     return raw.select(*EXPORT_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def rejected_csv_records(
 ) -> DataFrame:
     """Load the delivered CSV files and list, by file, the records to send back to the exporter."""
     warehouse = Warehouse(spark, output)
-    stages.store_raw(warehouse, restore_deliveries(spark, data_dir), EXPORT_COLUMNS)
+    stages.store_raw(warehouse, restore_deliveries(warehouse, data_dir), EXPORT_COLUMNS)
     return warehouse.read(stages.REJECTS).select("file_name", "id", OVERLONG_RECORD)
 
 

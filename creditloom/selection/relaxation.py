@@ -7,7 +7,7 @@ The search never sorts or gathers the loans. A pass groups them into cells that
 break-even and wide far from it, and the small problem over the cells gives the next prices. The
 cells also keep apart the loans that any earlier prices told apart, which rules out going in
 circles (Bienstock and Zuckerberg, "Solving LP relaxations of large-scale precedence constrained
-problems", 2010). Three or four passes are usual.
+problems", 2010). Two to four passes are usual.
 """
 
 import logging
@@ -89,6 +89,8 @@ def search_prices(
         unsettled = state.where("NOT settled")
         active = PerProblem(unsettled, unsettled.count())
     log.info("priced the limits of %d problems in %d passes", problems.count, len(settled))
+    if len(settled) == tasks.MAX_PASSES:
+        log.warning("some bounds are valid but may be looser than the tolerance of %g", tolerance)
     return PerProblem(reduce(DataFrame.union, settled), problems.count), len(settled)
 
 

@@ -90,13 +90,6 @@ def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> Data
     return _clean(_scan(spark, parser, folder, _text_schema(columns)).drop("piece"), columns)
 
 
-def delivery_fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file under ``path`` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
-
-
 def restore_csv_files(records: DataFrame, folder: str) -> None:
     """Write an archive of (``file_name``, ``record_no``, ``record_text``) as CSV files.
 

@@ -3,7 +3,11 @@
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.sources.inputs import MissingTableError
 
 
 class Folder:
@@ -56,3 +60,13 @@ class Folder:
     def _matches(self, pattern: str):
         literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
         return self._fs.globStatus(self._as_path(f"{literal_path}/{pattern}")) or []
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Hex digits that change when a file at or under ``path`` is added, removed or rewritten."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as error:
+        raise MissingTableError(f"cannot list the files at {path}") from error
+    (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(digest or 0) % 2**64:016x}"

@@ -42,6 +42,9 @@ def test_report_describes_the_stored_tables(spark, request, tables, warehouse):
     assert report.profit == pytest.approx(assert_near_best(decisions, STANDING_POLICY))
     assert warehouse.read(stages.HEADLINE).first().deployed == report.deployed
 
+    assert end_to_end.csv_to_portfolio(spark, data_dir, warehouse.root).collect() == [report]
+    assert {warehouse.table(name).require().number for name in STAGES.values()} == {1}
+
 
 def test_a_repeated_id_keeps_its_first_record_by_file_name_and_place(spark, tmp_path, warehouse):
     header = csv_line(list(EXPORT_COLUMNS))
