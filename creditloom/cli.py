@@ -54,8 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()))
         return
 
     try:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import quality
-from creditloom.sources.inputs import read_input
+from creditloom.sources.inputs import over_all_cores, read_input
 from creditloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ def quarantine_raw_loans(
     """Store sound and faulty raw records apart, and list each fault with its reason."""
     raw, warehouse = read_input(spark, data_dir, "raw_loan_data"), Warehouse(spark, output)
     accepted, quarantine = warehouse.table("sound_raw_loans"), warehouse.table("quarantine")
-    sound, faulty = accepted.draft_with_rejects(quality.with_faults(raw), "faults", quarantine)
+    checked = quality.with_faults(over_all_cores(raw))
+    sound, faulty = accepted.draft_with_rejects(checked, "faults", quarantine)
     counts = {
         "read": raw.count(),
         "sound": accepted.read(sound).count(),

@@ -22,6 +22,10 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._fs.mkdirs(self._as_path(self.path))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._as_path(self.path)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

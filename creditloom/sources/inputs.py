@@ -20,3 +20,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as error:
         raise MissingTableError(f"cannot read the table {name} at {path}") from error
+
+
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table that has too few file splits to occupy the cores. Others stay as they are.
+
+    This pays only before work that costs much more per row than a shuffle does.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table

@@ -27,7 +27,7 @@ from creditloom.sources.files import Folder
 from creditloom.sources.inputs import MissingTableError
 from creditloom.sources.scratch import new_folder
 
-# After this many upserts the table is rewritten as one folder, which keeps reading cheap.
+# This many patches are merged into one folder, which keeps reading cheap.
 MAX_PATCHES = 32
 
 
@@ -75,18 +75,12 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the one in force."""
         version = version or self.require()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        base = reader.parquet(f"{self.path}/{version.base}")
+        base = self._scan(version, [version.base])
         if not version.patches:
             return base
-        patches = reader.parquet(*(f"{self.path}/{name}" for name in version.patches))
-        if not version.keys:
-            return base.union(patches)
-        untouched = base.join(patches, list(version.keys), "left_anti")
-        if len(version.patches) > 1:
-            located = patches.withColumn("_file", F.col("_metadata.file_path"))
-            patches = first_per_key(located, version.keys, [F.desc("_file")]).drop("_file")
-        return patches.unionByName(untouched)
+        if version.keys:
+            base = base.join(self._scan(version, version.patches), list(version.keys), "left_anti")
+        return self._patched_rows(version).unionByName(base)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The rows in force, or none in ``schema`` if nothing has been written yet."""
@@ -145,9 +139,10 @@ class Table:
         current = self.current()
         if current is None:
             return self.replace(rows, **notes)
-        other_keys = current.patches and list(current.keys) != list(keys)
-        if other_keys or len(current.patches) >= MAX_PATCHES:
-            current = self.replace(self.read(current), **current.notes)
+        if current.patches and list(current.keys) != list(keys):
+            raise ValueError(f"{self.path} is keyed by {list(current.keys)}, not by {list(keys)}")
+        if len(current.patches) >= MAX_PATCHES:
+            current = self._compact(current)
         number, patch = self._next_folder()
         schema = StructType.fromJson(current.schema).toNullable()
         rows.select(schema.names).to(schema).write.parquet(f"{self.path}/{patch}")
@@ -164,6 +159,31 @@ class Table:
             if int(name.partition("-")[0]) <= version.number and name not in in_use
         ]
 
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _patched_rows(self, version: Version) -> DataFrame:
+        """The rows of the patches, less those that a later patch replaces."""
+        rows = self._scan(version, version.patches)
+        if not version.keys or len(version.patches) == 1:
+            return rows
+        # Folder names begin with the version number, so the last path is the newest.
+        located = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return first_per_key(located, version.keys, [F.desc("_file")]).drop("_file")
+
+    def _compact(self, version: Version) -> Version:
+        """Merge the patches. The base is rewritten too only once they have grown as large as it."""
+        base_size, *patch_sizes = (
+            Folder(self.spark, f"{self.path}/{name}").size()
+            for name in (version.base, *version.patches)
+        )
+        if sum(patch_sizes) >= base_size:
+            return self.replace(self.read(version), **version.notes)
+        merged = self.draft(self._patched_rows(version))
+        compacted = replace(version, number=merged.number, patches=[merged.base])
+        return self.publish(compacted, **version.notes)
+
     def _next_folder(self) -> tuple[int, str]:
         current = self.current()
         number = current.number + 1 if current else 1
