@@ -63,12 +63,12 @@ def backtest(decisions: DataFrame, features: DataFrame, policy: Policy) -> DataF
     Only loans whose outcome ``features`` holds enter the sums.
     """
     outcomes = features.select("loan_id", "is_default")
-    judged = lookup(
+    with_outcomes = lookup(
         decisions, outcomes, ["loan_id"], table_rows=outcomes.count(), spread_by="run_id"
     )
     defaulted = F.col("is_default")
     matched = defaulted.isNotNull()
-    return judged.groupBy("run_id", "approved").agg(
+    return with_outcomes.groupBy("run_id", "approved").agg(
         F.count("*").alias("loans"),
         F.count(defaulted).alias("matched_loans"),
         total("prob_default", where=matched).alias("expected_defaults"),
