@@ -1,14 +1,14 @@
 """A random forest, to see whether interactions and non-linear effects beat the scorecard."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.model.scorecard import Term, model_inputs
+from creditloom.functions.literals import constant
+from creditloom.model.scorecard import Scorecard, model_inputs, split_terms
 from creditloom.model.splits import SEED
 from creditloom.sources.scratch import cached
 
@@ -17,15 +17,21 @@ _LEAST_PARTITIONS = 8
 
 
 def with_challenger_pd(
-    train: DataFrame, test: DataFrame, terms: Sequence[Term], trees: int = 20, depth: int = 6
+    train: DataFrame, test: DataFrame, card: Scorecard, trees: int = 20, depth: int = 6
 ) -> DataFrame:
-    """Add ``challenger_pd`` to ``test``, from a forest grown on the inputs ``terms`` of ``train``.
+    """Add ``challenger_pd`` to ``test``, from a forest grown on ``train``.
+
+    ``card`` is the scorecard fitted on ``train``. The forest sees the same numeric inputs, and the
+    purpose as its offset in that card: one input that orders any number of purposes by their risk.
 
     A forest grows all its trees in the same passes, where boosting needs new passes for each. Its
     leaves hold default rates, so their mean is a probability. The bootstrap follows row positions;
     laying the rows out by id makes the result the same however the table was divided.
     """
-    inputs = array_to_vector(model_inputs(terms)).alias("inputs")
+    numeric, indicators = split_terms(card.terms)
+    offsets = constant({term.purpose: term.slope for term in indicators}, "map<string, double>")
+    values = F.array_append(model_inputs(numeric), F.zeroifnull(offsets[F.col("purpose")]))
+    inputs = array_to_vector(values).alias("inputs")
     loans = train.count()
     if not loans:
         return test.withColumn("challenger_pd", F.lit(0.0))
