@@ -11,6 +11,7 @@ from creditloom.plans import data_checks, end_to_end, loading_sql, reporting, re
 from creditloom.plans.end_to_end import STAGES, PortfolioRun
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import EXPORT_COLUMNS
+from creditloom.sources.database import URL_VARIABLE, Database
 from creditloom.sources.inputs import MissingTableError
 from tests.awkward_tables import csv_line
 from tests.exact_selection import assert_near_best
@@ -116,3 +117,11 @@ def test_command_line(spark, csv_folder, small_dir, warehouse, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--csv", "x", "--output", "y", "--risk-ceiling", "7"])
     assert "risk_ceiling must lie between 0 and 1" in capsys.readouterr().err
+
+
+def test_command_line_publishes_the_results(spark, csv_folder, warehouse, monkeypatch):
+    database = Database.embedded(spark)
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    cli.main(["run", "--csv", str(csv_folder), "--output", warehouse.root, "--publish"])
+    published = tuples(database.read_table(spark, stages.RESULTS))
+    assert published and published == tuples(warehouse.read(stages.RESULTS))
