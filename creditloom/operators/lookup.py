@@ -27,15 +27,28 @@ def lookup(
 ) -> DataFrame:
     """Join ``table``, which is known to hold at most ``table_rows`` rows, to ``rows``.
 
-    A small table is broadcast. A larger one is joined by a shuffle in which the most frequent keys
-    are salted: their rows are dealt into even lots by ``spread_by``, a column that varies within a
-    key, and their table rows are repeated for each lot. The probe that finds those keys only
-    decides where rows travel; the result is that of a plain ``left`` or ``inner`` join.
+    A small table is broadcast, and a larger one goes through ``salted_join``.
     """
-    keys = list(keys)
     if table_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by=spread_by, how=how)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Column | str,
+    how: str = "left",
+    strategy: str = "merge",
+) -> DataFrame:
+    """A ``left`` or ``inner`` join by a shuffle in which the most frequent keys are salted.
+
+    Their rows are dealt into even lots by ``spread_by``, a column that varies within a key, and
+    their table rows are repeated for each lot. The probe that finds those keys only decides where
+    rows travel, never the result. ``strategy`` is Spark's hint ``merge`` or ``shuffle_hash``.
+    """
     # Hot keys are known by their hash, which is short and also stands for a null key.
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key"))))
@@ -47,7 +60,7 @@ def lookup(
 
     dealt = salted(rows, F.pmod(F.hash(spread_by), ways))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(hashes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import checkpoint
 
 _KEYS = ["_slice", "_group"]
+_SAMPLES_PER_SLICE = 50
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,20 @@ class OrderedRows:
         return Window.partitionBy(_KEYS).orderBy(*self.order)
 
 
+def slice_borders(rows: DataFrame, key: Column, slices: int) -> Column:
+    """A constant, sorted array of fewer than ``slices`` keys that cut ``rows`` into even slices.
+
+    The keys come from a sample. Being a constant, they are the same for every task and retry.
+    """
+    keys = rows.select(key.alias("key"))
+    share = min(1.0, _SAMPLES_PER_SLICE * slices / max(keys.count(), 1))
+    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    step = F.floor(F.size("keys") / slices) + 1
+    picked = F.array_distinct(F.filter("keys", lambda _, place: (place + 1) % step == 0))
+    (as_json,) = sample.select(F.to_json(picked)).first()
+    return F.sort_array(F.from_json(F.lit(as_json), sample.schema["keys"].dataType))
+
+
 def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
     """Arrange each group's rows by the ``order`` columns, ascending, which must not tie.
 
