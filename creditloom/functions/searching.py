@@ -1,8 +1,22 @@
-"""Binary search in a sorted array, as a column expression."""
+"""Column expressions that find a value among many constants without trying them all."""
+
+import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditloom.functions.literals import constant
+
+
+def index_of(texts: Sequence[str], text: Column) -> Column:
+    """The place of ``text`` among distinct ``texts``, from 0, or null. They form a hash table."""
+    slots = [{} for _ in range(len(texts) + 1)]
+    for place, known in enumerate(texts):
+        slots[zlib.crc32(known.encode()) % len(slots)][known] = place
+    slot = (F.crc32(text) % len(slots)).cast("int")
+    return F.get(constant(slots, "array<map<string, int>>"), slot)[text]
+
 
 def count_below(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array of up to ``max_size`` elements lie below ``value``."""

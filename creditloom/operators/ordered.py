@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from creditloom.functions.searching import count_below
 from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import checkpoint
 
@@ -25,6 +26,7 @@ class OrderedRows:
     sliced: DataFrame
     order: Sequence[str]
     slices: int
+    border_groups: Column
     gathered: bool = False
 
     def rows(self) -> DataFrame:
@@ -42,9 +44,11 @@ class OrderedRows:
         """
         slices = Window.partitionBy("_group")
         earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        # Only a slice's first and last group can reach into another: two rows per slice at most.
+        # Only the groups at a slice's borders can reach into another: two rows per slice at most.
+        at_borders = (F.get(self.border_groups, F.col("_slice") - back) for back in (0, 1))
         spanning = (
-            self.sliced.groupBy(_KEYS)
+            self.sliced.where(F.col("_group").isin(*at_borders))
+            .groupBy(_KEYS)
             .agg(*(F.sum(name).alias(name) for name in amounts))
             .select(
                 *_KEYS,
@@ -66,12 +70,13 @@ class OrderedRows:
         """Add the struct ``previous``: these columns of the group's row before, if any."""
         values = F.struct(*columns)
         last_row = F.max(F.struct("_group", *self.order, values.alias("values")))
-        # One row per slice, addressed to the slice that follows it.
+        # One row per slice, addressed to the next slice that has rows.
+        following = Window.orderBy("_slice")
         handed_on = (
             self.sliced.groupBy("_slice")
             .agg(last_row.alias("last"))
             .select(
-                (F.col("_slice") + 1).alias("_slice"),
+                F.lead("_slice").over(following).alias("_slice"),
                 "last._group",
                 F.col("last.values").alias("_handed_on"),
             )
@@ -107,12 +112,11 @@ def slice_borders(rows: DataFrame, key: Column, slices: int) -> Column:
 def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
     """Arrange each group's rows by the ``order`` columns, ascending, which must not tie.
 
-    Null is a group of its own, and without ``group`` all rows form one sequence. Spark picks the
-    slice borders among the rows themselves, so empty slices come only at the end. It picks them by
-    sampling; the checkpoint makes every later step, and every retried task, see the same ones.
+    Null is a group of its own, and without ``group`` all rows form one sequence. The rows are
+    computed once, find their slice among constant borders, and are shuffled once.
     """
-    group_key = F.struct(*group) if group else F.lit(0)
-    slices = shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(slices, *group, *order).sortWithinPartitions(*group, *order)
-    sliced = checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group_key}))
-    return OrderedRows(sliced, order, slices)
+    rows = checkpoint(rows.withColumn("_group", F.struct(*group) if group else F.lit(0)))
+    slices, key = shuffle_partitions(rows.sparkSession), F.struct("_group", *order)
+    borders = slice_borders(rows, key, slices)
+    sliced = rows.withColumn("_slice", count_below(borders, key, slices))
+    return OrderedRows(sliced, order, slices, borders["_group"])

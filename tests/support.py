@@ -43,6 +43,7 @@ TABLE_COLUMNS = {
         "received_at": TIME,
         **dict.fromkeys(REQUIRED_COLUMNS, TEXT),
     },
+    "loan_arrivals": {"arrival_id": LONG, "loan_id": TEXT, "arrived_at": TIME},
     "saved_models": {
         "model_id": LONG,
         "feature": TEXT,

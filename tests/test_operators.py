@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.searching import count_below, index_of
+from creditloom.operators import ordered
 from creditloom.operators.bounded import collect_at_most
 from creditloom.operators.correlation import pairwise_correlations
 from creditloom.operators.dedupe import first_per_key
@@ -44,6 +46,24 @@ def test_ordered_rows_equal_plain_windows(skewed, group):
     assert largest_partition_share(found.rows()) < 0.2
 
 
+def test_ordered_rows_are_shuffled_once(skewed, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    plan = plan_of(in_order(skewed, ["id"], ["key"]).with_running_totals("amount").rows())
+    # Behind the broadcast are only the sums of the groups at the slices' borders.
+    assert "".join([*plans, plan.partition("BroadcastExchange")[0]]).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 300])
+def test_constants_are_found_by_search_and_by_hash(spark, size):
+    evens, number = [2 * no for no in range(size)], F.col("id")
+    below = count_below(F.lit(evens).cast("array<bigint>"), number, size)
+    place = index_of([f"é{even}" for even in evens], F.concat(F.lit("é"), number))
+    assert tuples(spark.range(-1, 610).select(number, below.alias("a"), place.alias("b"))) == [
+        (n, sum(even < n for even in evens), n // 2 if n in evens else None) for n in range(-1, 610)
+    ]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how, no_automatic_broadcast):
     table = spark.range(400).selectExpr("id AS key", "-id AS found")
