@@ -16,6 +16,12 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, _column(part) / whole).otherwise(0.0)
 
 
+def finite(value: Column | str) -> Column:
+    """The value, or null if it is infinite or not a number."""
+    value = _column(value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)
+
+
 def merge_lane() -> Column:
     """A key that deals the input partitions into 256 groups.
 

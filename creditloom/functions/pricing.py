@@ -7,25 +7,29 @@ The expressions read a candidate's ``loan_amnt``, ``purpose``, ``expected_intere
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.policy import MSME_PURPOSE, Policy
+from creditloom.functions.measures import finite
+from creditloom.policy import Policy
 
 # One policy for all rows, or a struct column with the fields of ``Policy`` that varies by row.
 PolicyLike = Policy | Column
 
 
-def is_msme() -> Column:
+def is_msme(policy: PolicyLike) -> Column:
     """Whether the loan is a small-business loan. Never null."""
-    return F.col("purpose").eqNullSafe(MSME_PURPOSE)
+    purposes = policy.msme_purposes
+    if isinstance(purposes, Column):
+        return F.array_contains(purposes, F.col("purpose")).eqNullSafe(True)
+    return F.col("purpose").isin(*purposes).eqNullSafe(True)
 
 
 def is_eligible() -> Column:
-    """Whether the loan may be approved at all: it lends something and its interest is known."""
-    return (F.col("loan_amnt") > 0) & F.col("expected_interest").isNotNull()
+    """Whether the loan may be approved at all: it lends something and its interest is finite."""
+    return (F.col("loan_amnt") > 0) & finite("expected_interest").isNotNull()
 
 
 def retained(exposure: Column, policy: PolicyLike) -> Column:
     """The part of ``exposure`` that the small-business guarantee leaves with the lender."""
-    return exposure * F.when(is_msme(), policy.retained_risk).otherwise(1.0)
+    return exposure * F.when(is_msme(policy), policy.retained_risk).otherwise(1.0)
 
 
 def adjusted_pd(policy: PolicyLike) -> Column:

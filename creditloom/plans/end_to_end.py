@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.sampling import hash_sample
 from creditloom.plans import stages
 from creditloom.plans.common import restore_deliveries
 from creditloom.policy import STANDING_POLICY, Policy
@@ -38,14 +37,12 @@ class PortfolioRun:
         csv_path: the delivered CSV file or folder.
         warehouse: where the tables are stored.
         policy: the limits for the selection.
-        batch_size: select among a repeatable sample of this many candidates instead of all.
         columns: the header that every file must have; by default that of the first file.
     """
 
     csv_path: str
     warehouse: Warehouse
     policy: Policy
-    batch_size: int | None = None
     columns: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
@@ -53,8 +50,8 @@ class PortfolioRun:
         if missing:
             raise ValueError(f"missing settings: {', '.join(missing)}")
 
-    def resume(self) -> list[str]:
-        """Run every stage whose table is missing or was built from other inputs; name those run."""
+    def resume(self, through: str = "dashboard") -> list[str]:
+        """Run the stages whose table is missing or was built from other inputs; name those run."""
         ran = []
         for stage, table in STAGES.items():
             stored, inputs = self.warehouse.table(table).current(), self._inputs(stage)
@@ -63,6 +60,8 @@ class PortfolioRun:
             else:
                 self._run(stage, built_from=inputs)
                 ran.append(stage)
+            if stage == through:
+                break
         return ran
 
     def run_stage(self, stage: str) -> None:
@@ -100,20 +99,13 @@ class PortfolioRun:
         elif stage == "train":
             stages.store_predictions(warehouse, read(stages.FEATURES), **notes)
         elif stage == "select":
-            stages.store_selection(warehouse, self._candidates(), self.policy, **notes)
+            candidates = candidates_of(read(stages.FEATURES), read(stages.PREDICTIONS))
+            stages.store_selection(warehouse, candidates, self.policy, **notes)
         else:
             # The dashboard shows the stored selection under the policy that it was made for.
             policy = Policy(**warehouse.table(stages.RESULTS).require().notes["policy"])
             stages.store_dashboard(warehouse, read(stages.RESULTS), policy, by=(), **notes)
 
-    def _candidates(self) -> DataFrame:
-        scores = self.warehouse.read(stages.PREDICTIONS)
-        candidates = candidates_of(self.warehouse.read(stages.FEATURES), scores)
-        if self.batch_size is None:
-            return candidates
-        batch = hash_sample(candidates, "loan_id", self.batch_size, scores.count())
-        return batch.select(candidates.columns)
-
     def _inputs(self, stage: str) -> dict[str, Any]:
         """What a stage's output depends on, in a form that can be stored and compared."""
 
@@ -127,8 +119,8 @@ class PortfolioRun:
         if stage == "train":
             return versions(stages.FEATURES)
         if stage == "select":
-            settings = {"policy": asdict(self.policy), "batch_size": self.batch_size}
-            return versions(stages.FEATURES, stages.PREDICTIONS) | settings
+            policy = asdict(self.policy) | {"msme_purposes": list(self.policy.msme_purposes)}
+            return versions(stages.FEATURES, stages.PREDICTIONS) | {"policy": policy}
         return versions(stages.RESULTS)
 
 

@@ -15,7 +15,6 @@ from creditloom.plans import stages
 from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.reports.totals import is_approved, portfolio_totals, within_limits
-from creditloom.schemas import CANDIDATE_COLUMNS
 from creditloom.selection.candidates import (
     fill_by_yield,
     mark_chosen,
@@ -24,10 +23,10 @@ from creditloom.selection.candidates import (
 )
 from creditloom.selection.outcomes import recheck
 from creditloom.selection.problems import pose, pose_each
-from creditloom.selection.relaxation import relax
+from creditloom.selection.relaxation import relax, surplus_at
 from creditloom.selection.whole_loans import select_loans
 from creditloom.sources.inputs import read_input
-from creditloom.sources.scratch import cached, checkpoint
+from creditloom.sources.scratch import cached
 from creditloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,14 +85,6 @@ def select_portfolio(
     return stages.store_selection(Warehouse(spark, output), candidates, policy)
 
 
-def select_applicant_batch(
-    spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
-) -> DataFrame:
-    """Choose the most profitable loans of one applicant batch, and store its decisions."""
-    batch = candidate_hash_sample(spark, data_dir).select(*CANDIDATE_COLUMNS)
-    return stages.store_selection(Warehouse(spark, output), batch, policy)
-
-
 def select_whole_book(
     spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
 ) -> DataFrame:
@@ -174,12 +165,12 @@ def constraint_prices(
 ) -> DataFrame:
     """Price the limits: the profit that one more rupee of room under each would bring."""
     with cached(read_candidates(spark, data_dir)) as candidates:
-        relaxed = checkpoint(relax(pose(candidates, policy), tolerance=5e-6))
-    names = ("budget_price", "risk_price", "msme_price")
-    return relaxed.agg(
-        *(total(F.col("prices")[no]).alias(name) for no, name in enumerate(names)),
-        total("upper_bound").alias("upper_bound"),
-    )
+        posed = pose(candidates, policy)
+        relaxed = relax(posed, tolerance=5e-6).first()
+        prices = relaxed.prices if relaxed else [0.0] * 3
+        bound = prices[0] * policy.budget + surplus_at(posed, prices)
+    columns = "budget_price double, risk_price double, msme_price double, upper_bound double"
+    return literal_table(spark, [(*prices, bound)], columns)
 
 
 def risk_return_frontier(

@@ -3,9 +3,12 @@
 import math
 from dataclasses import dataclass
 
-# The one purpose that counts as priority-sector lending to small enterprises (MSME).
+# The purpose that by default counts as priority-sector lending to small enterprises (MSME).
 MSME_PURPOSE = "small_business"
 
+# The settings that are numbers.
+LIMITS = ("budget", "risk_ceiling", "msme_floor", "retained_risk")
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -17,16 +20,21 @@ class Policy:
         msme_floor: the least share of deployed capital that must go to small businesses.
         retained_risk: the share of a small-business loan's default probability that stays with
             the lender; a credit guarantee covers the rest.
+        msme_purposes: the purposes, as exact text, that make a loan a small-business loan.
     """
 
     budget: float = 50_000_000.0
     risk_ceiling: float = 0.10
     msme_floor: float = 0.015
     retained_risk: float = 0.20
+    msme_purposes: tuple[str, ...] = (MSME_PURPOSE,)
 
     def __post_init__(self) -> None:
-        for name, value in vars(self).items():
-            object.__setattr__(self, name, float(value))
+        for name in LIMITS:
+            object.__setattr__(self, name, float(getattr(self, name)))
+        if isinstance(self.msme_purposes, str):
+            raise ValueError("msme_purposes must be a list of purposes, not a single text")
+        object.__setattr__(self, "msme_purposes", tuple(self.msme_purposes))
         if not 0 <= self.budget < math.inf:
             raise ValueError(f"budget must be finite and at least 0, not {self.budget}")
         for name in ("risk_ceiling", "msme_floor", "retained_risk"):

@@ -28,7 +28,7 @@ def best_rejected(decisions: DataFrame, policy: Policy, count: int = 20) -> Data
 def guarantee_effect(decisions: DataFrame, policy: Policy) -> DataFrame:
     """Each run's risk and profit with and without the guarantee, and what the guarantor bears."""
     approved, amount = is_approved(), F.col("loan_amnt")
-    covered = approved & is_msme()
+    covered = approved & is_msme(policy)
     raw, adjusted = F.col("prob_default"), adjusted_pd(policy)
     deployed = total(amount, where=approved)
     return decisions.groupBy("run_id").agg(

@@ -33,7 +33,7 @@ def portfolio_totals(
         total(amount, where=approved).alias("deployed"),
         total(profit_at(risk), where=approved).alias("profit"),
         total(risk * amount, where=approved).alias("capital_at_risk"),
-        total(amount, where=approved & is_msme()).alias("msme_capital"),
+        total(amount, where=approved & is_msme(policy)).alias("msme_capital"),
     )
     return sums.withColumns(
         {

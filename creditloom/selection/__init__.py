@@ -1,12 +1,13 @@
 """Choosing the most profitable loans under a budget, a risk ceiling and a small-business floor.
 
 Written per rupee, all three limits are sums over the chosen loans, which makes the choice a 0/1
-knapsack problem with three constraints. It is solved by aggregation:
+knapsack problem with three constraints. It is solved by aggregation, the same way at every size:
 
-1. ``relaxation`` finds a price for each limit. Each pass groups the loans into cells by how far
-   they lie from breaking even at the current prices, and the cells yield better prices.
-2. ``whole_loans`` keeps the clear cases together as cells, breaks up those near break-even, and
-   decides among the few thousand items that remain.
+1. ``bundles`` sums like loans into bundles, and keeps each one's range of amount, yield and risk.
+2. A task solves each problem over its bundles. The ranges give an upper bound that holds however
+   the bundles might be broken up. ``knapsack`` and ``tasks`` hold this arithmetic.
+3. While that bound leaves the result in doubt, the bundles that cause the doubt are split and the
+   loans are summed again. Two or three passes are usual.
 
-``knapsack`` holds the arithmetic that a task does on one problem's cells or items.
+``whole_loans`` decides loans this way, and ``relaxation`` finds what they could earn in shares.
 """

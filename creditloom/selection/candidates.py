@@ -22,7 +22,7 @@ def with_prices(candidates: DataFrame, policy: Policy) -> DataFrame:
     """Add ``is_msme``, the ``adjusted_pd`` after the guarantee and the risk-adjusted ``profit``."""
     risk = adjusted_pd(policy)
     return candidates.withColumns(
-        {"is_msme": is_msme(), "adjusted_pd": risk, "profit": profit_at(risk)}
+        {"is_msme": is_msme(policy), "adjusted_pd": risk, "profit": profit_at(risk)}
     )
 
 
@@ -43,7 +43,7 @@ def msme_feasibility(candidates: DataFrame, policy: Policy) -> DataFrame:
     return candidates.agg(
         F.count("*").alias("candidates"),
         total("loan_amnt").alias("total_capital"),
-        total("loan_amnt", where=is_msme()).alias("msme_capital"),
+        total("loan_amnt", where=is_msme(policy)).alias("msme_capital"),
     ).withColumns(
         {
             "required_capital": required,

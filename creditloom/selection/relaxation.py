@@ -2,119 +2,36 @@
 
 At any prices of the three limits, what the room is worth plus every loan's surplus over the price
 of what it uses is an upper bound on profit, and the least such bound is the fractional optimum.
-
-The search never sorts or gathers the loans. A pass groups them into cells that are narrow near
-break-even and wide far from it, and the small problem over the cells gives the next prices. The
-cells also keep apart the loans that any earlier prices told apart, which rules out going in
-circles (Bienstock and Zuckerberg, "Solving LP relaxations of large-scale precedence constrained
-problems", 2010). Two to four passes are usual.
 """
 
-import logging
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
+from creditloom.functions.measures import total
 from creditloom.functions.pricing import is_eligible
 from creditloom.selection import tasks
-from creditloom.selection.problems import (
-    MAX_LOANS_PER_TASK,
-    USAGE,
-    PerProblem,
-    bundle,
-    divide_by_size,
-    with_knapsack_terms,
-)
-from creditloom.session import shuffle_partitions
-from creditloom.sources.scratch import checkpoint
-
-log = logging.getLogger(__name__)
+from creditloom.selection.bundles import NEW_BUNDLES, refine
+from creditloom.selection.problems import with_knapsack_terms
 
 
-def relax(
-    posed: DataFrame, tolerance: float = 1e-6, max_loans_per_task: int = MAX_LOANS_PER_TASK
-) -> DataFrame:
-    """Per problem with an eligible loan: ``value``, ``upper_bound`` and the three ``prices``.
+def relax(posed: DataFrame, tolerance: float = 1e-6, new_bundles: int = NEW_BUNDLES) -> DataFrame:
+    """Per problem with an eligible loan: ``upper_bound``, ``value`` and the three ``prices``.
 
     The fractional optimum lies between ``value`` and ``upper_bound``, which differ by at most the
     share ``tolerance``. ``posed`` is scanned several times, so its source should be cached.
     """
-    loans = with_knapsack_terms(posed.where(is_eligible()))
-    small, large = divide_by_size(loans, max_loans_per_task)
-    solved = per_problem(small, tasks.relax_loans, tasks.RELAXATION)
-    if not large.count:
-        return solved
-    searched, _ = search_prices(loans, large, tolerance)
-    return solved.unionByName(searched.rows.select(solved.columns))
-
-
-def per_problem(
-    items: DataFrame, step: Callable[[pa.Table], pa.Table], schema: pa.Schema
-) -> DataFrame:
-    """Run one of the ``tasks`` on each problem's items.
-
-    The work is heavy for its bytes, so it is spread by hand rather than by the size of the shuffle.
-    """
-    spread = items.repartition(shuffle_partitions(items.sparkSession), "problem")
-    return spread.groupBy("problem").applyInArrow(step, from_arrow_schema(schema))
-
-
-def search_prices(
-    loans: DataFrame, problems: PerProblem, tolerance: float
-) -> tuple[PerProblem, int]:
-    """The settled ``tasks.SEARCH`` row of each problem, and the passes that the slowest took."""
-
-    def step(table: pa.Table) -> pa.Table:
-        return tasks.improve_prices(table, tolerance)
-
-    free = "array(0D, 0D, 0D)"
-    start = ["problem", f"{free} AS tried", f"{free} AS prices", "double('inf') AS upper_bound"]
-    active = PerProblem(problems.rows.selectExpr(start), problems.count)
-    settled = []
-    while active.count:
-        priced = active.attach(loans, "tried", how="inner")
-        cells = bundle(with_cells(priced, len(settled) + 1), "surplus")
-        # The state goes along as one more row. A second join with it would square Spark's size
-        # estimate in every pass, and that number outlives a checkpoint.
-        before = active.rows.select("problem", "tried", "prices", "upper_bound")
-        state = checkpoint(
-            cells.unionByName(before, allowMissingColumns=True)
-            .groupBy("problem")
-            .applyInArrow(step, from_arrow_schema(tasks.SEARCH))
-        )
-        settled.append(state.where("settled"))
-        unsettled = state.where("NOT settled")
-        active = PerProblem(unsettled, unsettled.count())
-    log.info("priced the limits of %d problems in %d passes", problems.count, len(settled))
-    if len(settled) == tasks.MAX_PASSES:
-        log.warning("some bounds are valid but may be looser than the tolerance of %g", tolerance)
-    return PerProblem(reduce(DataFrame.union, settled), problems.count), len(settled)
-
-
-def with_cells(loans: DataFrame, passes: int) -> DataFrame:
-    """Add each loan's cell as ``item``, and its ``surplus`` at the newest of the prices ``tried``.
-
-    A problem that took fewer than ``passes`` passes has nulls for the rest, which the hash skips.
-    """
-
-    def net_profit(attempt: int) -> str:
-        charges = (f"get(tried, {3 * attempt + no}) * {name}" for no, name in enumerate(USAGE))
-        return f"(profit - ({' + '.join(charges)}))"
-
-    traits = [
-        _signed_log_bin(f"try_divide({net_profit(0)}, capital)", finest=1e-9, bins_per_e_fold=10),
-        _signed_log_bin("try_divide(excess_risk, capital)", finest=1e-3, bins_per_e_fold=8),
-        "signum(msme_gap)",
-        *(f"{net_profit(attempt)} > 0" for attempt in range(1, passes)),
-    ]
-    return loans.selectExpr(
-        "*", f"xxhash64({', '.join(traits)}) AS item", f"greatest({net_profit(0)}, 0D) AS surplus"
+    loans = with_knapsack_terms(posed).withColumn("offered", is_eligible())
+    _, settled = refine(
+        loans, lambda table: tasks.relax_bundles(table, tolerance, new_bundles), tasks.RELAXATION
     )
+    return settled
 
 
-def _signed_log_bin(value: str, finest: float, bins_per_e_fold: int) -> str:
-    magnitude = f"ceil({bins_per_e_fold} * ln(1 + abs({value}) / {finest:e}))"
-    return f"signum({value}) * {magnitude}"
+def surplus_at(posed: DataFrame, prices: Sequence[float]) -> float:
+    """What the eligible loans earn above the price of what they use, where they do."""
+    charge = sum(F.col(name) * price for name, price in zip(tasks.USAGE, prices, strict=True))
+    surplus = F.col("profit") - charge
+    loans = with_knapsack_terms(posed.where(is_eligible()))
+    return loans.agg(total(surplus, where=surplus > 0)).first()[0]

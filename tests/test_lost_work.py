@@ -13,7 +13,7 @@ from tests.support import tuples
 
 def select_through_cells(spark, data_dir: str):
     with cached(read_candidates(spark, data_dir)) as candidates:
-        selection = select_loans(pose(candidates, STANDING_POLICY), max_loans_per_task=50)
+        selection = select_loans(pose(candidates, STANDING_POLICY), new_bundles=400)
     return selection.decisions.select("loan_id", "approved")
 
 

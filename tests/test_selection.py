@@ -13,6 +13,7 @@ from creditloom.plans import portfolio, shared_sql, stages
 from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import CANDIDATE_COLUMNS, CANDIDATE_SCHEMA
+from creditloom.selection import bundles
 from creditloom.selection.outcomes import LimitsBrokenError, recheck
 from creditloom.selection.problems import pose, pose_each
 from creditloom.selection.relaxation import relax
@@ -20,7 +21,7 @@ from creditloom.selection.whole_loans import Selection, select_loans
 from creditloom.sources.inputs import read_input
 from creditloom.sources.warehouse import Warehouse
 from tests.exact_selection import assert_near_best, fractional_optimum, knapsack_terms
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, run_sql, tuples, write_tables
 
 EIGHT_LOANS = [
     ("1", 5000.0, "other", 1100.0, 0.04),
@@ -56,6 +57,8 @@ def test_each_limit_and_the_guarantee_change_the_best_choice(spark):
         (replace(TIGHT, msme_floor=0), "45"),
         (replace(TIGHT, retained_risk=1), "48"),
         (replace(TIGHT, risk_ceiling=0.001), ""),
+        (replace(TIGHT, msme_purposes=["other", "small_business"]), "45"),
+        (replace(TIGHT, msme_purposes=[]), ""),
     ]
     candidates = spark.createDataFrame(EIGHT_LOANS + INELIGIBLE, CANDIDATE_SCHEMA)
     selection = select_loans(pose_each(candidates, dict(enumerate(policy for policy, _ in cases))))
@@ -86,14 +89,6 @@ def test_whole_book_lends_a_fifth_of_eligible_demand(spark, sample_dir):
     assert_near_best(candidates.assign(approved=found.approved), Policy(budget=budget))
 
 
-def test_applicant_batch_is_the_hash_sample(spark, sample_dir):
-    found = frame(portfolio.select_applicant_batch(spark, sample_dir), "loan_id")
-    assert found.index.equals(
-        frame(portfolio.candidate_hash_sample(spark, sample_dir), "loan_id").index
-    )
-    assert_near_best(found, STANDING_POLICY)
-
-
 def test_quick_look_takes_different_candidates(spark, sample_dir):
     batch = frame(portfolio.candidate_batch(spark, sample_dir), "loan_id")
     assert len(batch) == 5000 and batch.equals(candidates_in(sample_dir).loc[batch.index])
@@ -117,12 +112,12 @@ def test_sweep_describes_the_stored_sets(spark, request, tables, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_problems_too_large_for_a_task_are_solved_through_cells(spark, request, tables):
+def test_problems_are_also_settled_with_few_bundles_per_pass(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     policies = scenarios_in(data_dir)
     posed = pose_each(read_candidates(spark, data_dir), policies)
-    decisions = frame(select_loans(posed, max_loans_per_task=50).decisions, ["problem", "loan_id"])
-    relaxed = frame(relax(posed, tolerance=1e-6, max_loans_per_task=50), "problem")
+    decisions = frame(select_loans(posed, new_bundles=400).decisions, ["problem", "loan_id"])
+    relaxed = frame(relax(posed, tolerance=1e-6, new_bundles=400), "problem")
     for problem, policy in policies.items():
         assert_near_best(decisions.loc[problem], policy)
         best = fractional_optimum(knapsack_terms(decisions.loc[problem], policy), policy)
@@ -135,7 +130,7 @@ def test_choice_does_not_depend_on_layout_or_join_method(spark, sample_dir, monk
     candidates = read_candidates(spark, sample_dir)
 
     def decide(loans):
-        selection = select_loans(pose(loans, STANDING_POLICY), max_loans_per_task=50)
+        selection = select_loans(pose(loans, STANDING_POLICY), new_bundles=400)
         return tuples(selection.decisions.select("loan_id", "approved"))
 
     broadcast = decide(candidates)
@@ -196,9 +191,82 @@ def test_past_runs_are_reselected_and_bounded(spark, request, tables, tmp_path):
         )
 
 
+def mixed_amount_book(size: int, small_msme_loans: int = 5_000) -> pd.DataFrame:
+    """Giant and small small-business loans that barely pay, among ordinary loans."""
+    draw, others = np.random.default_rng(0), size - 300 - small_msme_loans
+    amount = draw.integers(5_000, 35_001, others).astype(float)
+    interest, risk = amount * draw.uniform(0.1, 0.4, others), draw.uniform(0.02, 0.09, others)
+    loans = [
+        *[(5e6, "small_business", 10_000.0, 0.1)] * 300,
+        *[(10_000.0, "small_business", 10.0, 0.1)] * small_msme_loans,
+        *zip(amount, ["car"] * others, interest, risk, strict=True),
+    ]
+    rows = [(str(no), *loan) for no, loan in enumerate(loans)]
+    return pd.DataFrame(rows, columns=CANDIDATE_COLUMNS).set_index("loan_id").sort_index()
+
+
+@pytest.mark.parametrize("size", [20_000, 20_001, 200_000])
+def test_mixed_amounts_keep_the_allowance_at_every_size(spark, tmp_path, warehouse, size):
+    book = mixed_amount_book(size)
+    loans = book.reset_index().assign(run_id=1, approved=0).to_dict("records")
+    data_dir = write_tables(
+        tmp_path / "tables",
+        **dict.fromkeys(("booked_loans", "loan_scores", "past_decisions"), loans),
+        policy_scenarios=[(1, "baseline", 5e7, 0.1, 0.015, 0.2)],
+    )
+    for job in (portfolio.select_portfolio, portfolio.reselect_past_runs):
+        found = frame(job(spark, data_dir), "loan_id")
+        assert_near_best(book.assign(approved=found.approved), STANDING_POLICY)
+    found = frame(portfolio.select_whole_book(spark, data_dir), "loan_id")
+    assert_near_best(book.assign(approved=found.approved), Policy(budget=found.budget.iloc[0]))
+    portfolio.policy_scenario_sweep(spark, data_dir, warehouse.root)
+    chosen = book.index.isin(frame(warehouse.read("scenario_approvals")).loan_id)
+    assert_near_best(book.assign(approved=chosen), STANDING_POLICY)
+
+
+@pytest.mark.parametrize("spread", [0, 1_000])
+def test_a_giant_loan_that_cannot_be_avoided_is_proved_so(spark, spread):
+    book = mixed_amount_book(60_000, small_msme_loans=0)
+    giants = book.purpose == "small_business"
+    book.loc[giants, "loan_amnt"] += spread * np.arange(300)
+    candidates = spark.createDataFrame(book.reset_index(), CANDIDATE_SCHEMA)
+    selection = select_loans(pose(candidates, STANDING_POLICY))
+    rest = Policy(budget=4.5e7, msme_floor=0)
+    best = 9_800 + fractional_optimum(knapsack_terms(book[~giants], rest), rest)
+    profit = assert_near_best(frame(selection.decisions, "loan_id"), STANDING_POLICY, best)
+    assert best - 100 <= selection.bounds.first().upper_bound <= 1.001 * profit
+
+
+def test_bundled_books_against_brute_force(spark):
+    draw, loans = np.random.default_rng(1), []
+    for run_id, no in product(range(150), range(14)):
+        amount = draw.choice([300.0, 300.0, 1_000.0, 2_500.0, 7_000.0])
+        rate, risk = draw.choice([0.01, 0.3]), draw.choice([0.05, 0.1, 0.16])
+        jitter = 1 + draw.integers(-1, 2, size=2) / 500
+        purpose = "car" if draw.integers(3) else "small_business"
+        loans.append((run_id, str(no), amount, purpose, *(jitter * (amount * rate, risk))))
+    book = pd.DataFrame(loans, columns=["run_id", *CANDIDATE_COLUMNS])
+    selection = select_loans(pose(spark.createDataFrame(book), TIGHT, "run_id"), new_bundles=2)
+    decisions = frame(selection.decisions, ["run_id", "loan_id"])
+    subsets = np.array(list(product([0, 1], repeat=14)))
+    for run_id, bound in tuples(selection.bounds):
+        sums = subsets @ knapsack_terms(decisions.loc[run_id], TIGHT).to_numpy()
+        best = sums[(sums[:, 1:] <= np.array([TIGHT.budget, 0, 0]) + 1e-8).all(axis=1), 0].max()
+        profit = assert_near_best(decisions.loc[run_id], TIGHT, best)
+        assert (profit, bound) == pytest.approx((best, best), abs=1e-4)
+
+
+def test_a_search_that_runs_out_publishes_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_PASSES", 1)
+    twins = [(str(no), 6_000.0 + no, "small_business", 900.0, 0.1) for no in range(2)]
+    with pytest.raises(bundles.UnsettledError):
+        stages.store_selection(warehouse, spark.createDataFrame(twins, CANDIDATE_SCHEMA), TIGHT)
+    assert warehouse.table(stages.RESULTS).current() is None
+
+
 def test_large_and_small_runs_are_solved_in_one_job(spark, sample_dir):
     past = read_input(spark, sample_dir, "past_decisions").drop("approved")
-    selection = select_loans(pose(past, STANDING_POLICY, per="run_id"), max_loans_per_task=100)
+    selection = select_loans(pose(past, STANDING_POLICY, per="run_id"), new_bundles=400)
     decisions = frame(selection.decisions, ["run_id", "loan_id"])
     bounds = frame(selection.bounds, "problem")
     assert len(decisions) == past.count()
@@ -225,10 +293,10 @@ def test_prices_and_frontier(spark, request, tables):
     )
 
 
-@pytest.mark.parametrize("max_loans_per_task", [50, 20_000])
-def test_bound_is_exactly_zero_without_small_business_loans(spark, small_dir, max_loans_per_task):
+@pytest.mark.parametrize("new_bundles", [50, 20_000])
+def test_bound_is_exactly_zero_without_small_business_loans(spark, small_dir, new_bundles):
     candidates = read_candidates(spark, small_dir).withColumn("purpose", F.lit("car"))
-    relaxed = relax(pose(candidates, STANDING_POLICY), max_loans_per_task=max_loans_per_task)
+    relaxed = relax(pose(candidates, STANDING_POLICY), new_bundles=new_bundles)
     assert tuples(relaxed.select("value", "upper_bound")) == [(0.0, 0.0)]
 
 
