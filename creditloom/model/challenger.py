@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import constant
+from creditloom.functions.searching import index_of
 from creditloom.model.scorecard import Scorecard, model_inputs, split_terms
 from creditloom.model.splits import SEED
 from creditloom.sources.scratch import cached
@@ -29,8 +30,9 @@ def with_challenger_pd(
     laying the rows out by id makes the result the same however the table was divided.
     """
     numeric, indicators = split_terms(card.terms)
-    offsets = constant({term.purpose: term.slope for term in indicators}, "map<string, double>")
-    values = F.array_append(model_inputs(numeric), F.zeroifnull(offsets[F.col("purpose")]))
+    level = index_of([term.purpose for term in indicators], F.col("purpose"))
+    offset = F.get(constant([term.slope for term in indicators], "array<double>"), level)
+    values = F.array_append(model_inputs(numeric), F.zeroifnull(offset))
     inputs = array_to_vector(values).alias("inputs")
     loans = train.count()
     if not loans:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import constant, literal_table, sql_double
+from creditloom.functions.searching import index_of
 from creditloom.operators.bounded import collect_at_most
 from creditloom.schemas import NUMERIC_FEATURES
 
@@ -22,11 +23,11 @@ MAX_SAVED_TERMS = 100_000
 
 # A scorecard as a row sees it: ``base`` is the logit with every indicator at 0, and a purpose's
 # offset is what switching its indicator on adds.
-_CARD_TYPE = "struct<base: double, offsets: map<string, double>, {}>".format(
+_CARD_TYPE = "struct<base: double, offsets: array<double>, {}>".format(
     ", ".join(f"{n}: struct<fill: double, center: double, slope: double>" for n in NUMERIC_FEATURES)
 )
 # Contributions that overflow in opposite directions add up to NaN, which counts as even odds.
-_LOGIT = "nanvl(_card.base + coalesce(_card.offsets[purpose], 0) + {}, 0)".format(
+_LOGIT = "nanvl(_card.base + coalesce(get(_card.offsets, _level), 0) + {}, 0)".format(
     " + ".join(
         f"(coalesce({name}, _card.{name}.fill) - _card.{name}.center) * _card.{name}.slope"
         for name in NUMERIC_FEATURES
@@ -139,20 +140,22 @@ def with_scores_by(features: DataFrame, cards: Sequence[Scorecard], card_no: Col
 
     The row looks its card up in a literal, so one short expression serves any number of cards.
     """
-    card = F.get(constant([_as_struct(card) for card in cards], f"array<{_CARD_TYPE}>"), card_no)
+    purposes = sorted({term.purpose for card in cards for term in card.terms} - {None})
+    structs = [_as_struct(card, purposes) for card in cards]
+    card = F.get(constant(structs, f"array<{_CARD_TYPE}>"), card_no)
     if len(cards) > 1:
         # Behind a generator the lookup runs once. Inlined, it makes a method too long for the JIT.
         card = F.explode(F.array(card))
     probability = F.expr(f"1 / (1 + exp(-{_LOGIT}))")
-    return features.withColumn("_card", card).withColumn("prob_default", probability).drop("_card")
+    carded = features.withColumns({"_card": card, "_level": index_of(purposes, F.col("purpose"))})
+    return carded.withColumn("prob_default", probability).drop("_card", "_level")
 
 
 def model_inputs(terms: Sequence[Term]) -> Column:
     """A feature row's filled and standardised inputs as an array: numeric ones, then indicators."""
     numeric, indicators = split_terms(terms)
-    purposes = constant([term.purpose for term in indicators], "array<string>")
     off, on = (constant([t.standardize(x) for t in indicators], "array<double>") for x in (0, 1))
-    place = F.array_position(purposes, F.col("purpose")).cast("int")
+    place = index_of([term.purpose for term in indicators], F.col("purpose")) + 1
     one_on = F.concat(
         F.slice(off, 1, place - 1), F.slice(on, place, 1), F.slice(off, place + 1, len(indicators))
     )
@@ -167,15 +170,14 @@ def score_under_each(features: DataFrame, cards: dict[int, Scorecard]) -> DataFr
     return scored.drop("card_no")
 
 
-def _as_struct(card: Scorecard) -> dict:
+def _as_struct(card: Scorecard, purposes: Sequence[str]) -> dict:
     """A scorecard in the layout of ``_CARD_TYPE``."""
     weighted, indicators = split_terms(card.terms)
     numeric = {name: Term(name) for name in NUMERIC_FEATURES} | {t.feature: t for t in weighted}
-    # Spark searches a map from the front, and an indicator's center is its purpose's share.
-    indicators.sort(key=lambda term: -term.center)
+    offsets = {term.purpose: term.slope for term in indicators}
     return {
         "base": card.intercept + sum(term.contribution(0) for term in indicators),
-        "offsets": {term.purpose: term.slope for term in indicators},
+        "offsets": [offsets.get(purpose) for purpose in purposes],
         **{
             name: {"fill": term.fill_value, "center": term.center, "slope": term.slope}
             for name, term in numeric.items()

@@ -11,6 +11,7 @@ from creditloom.features.statistics import dated_features
 from creditloom.functions.literals import literal_table
 from creditloom.model import preparation, splits, training
 from creditloom.model.evaluation import auc_of, estimate_quality
+from creditloom.model.per_purpose import fit_per_purpose
 from creditloom.model.scorecard import model_inputs, newest_scorecard, scorecard_table, with_scores
 from creditloom.plans import stages
 from creditloom.sources.inputs import read_input
@@ -82,7 +83,7 @@ def score_new_loans(spark: SparkSession, data_dir: str, output: str | None = Non
     model.replace(scorecard_table(spark, training.fit_on_all(_booked(spark, data_dir))))
 
     _, card = newest_scorecard(model.read())
-    new = build_features(read_input(spark, data_dir, "raw_loan_data"))
+    new = preparation.finite_features(build_features(read_input(spark, data_dir, "raw_loan_data")))
     scores.replace(with_scores(new, card).select("loan_id", "prob_default"))
     return scores.read()
 
@@ -98,18 +99,22 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.validate_out_of_time(dated_features(raw))
 
 
-def nonlinear_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the same unseen loans with the logistic model and a random forest; log both AUCs."""
+def nonlinear_challenger(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score the same unseen loans with the logistic model and a random forest; store both AUCs."""
     tested = training.challenge_on_holdout(_booked(spark, data_dir))
     scored = tested.unpivot("is_default", ["logistic_pd", "challenger_pd"], "model", "prob_default")
-    for row in estimate_quality(scored, "model", max_error=0.0005).collect():
+    report = Warehouse(spark, output).table("challenger_quality")
+    report.replace(estimate_quality(scored, "model", max_error=0.0005))
+    for row in report.read().collect():
         log.info("holdout AUC of %s: %s", row.model, row.auc)
     return tested
 
 
 def purpose_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a separate default model for each purpose, to compare what drives their risk."""
-    return training.fit_per_purpose(_booked(spark, data_dir))
+    return fit_per_purpose(_booked(spark, data_dir))
 
 
 def _booked(spark: SparkSession, data_dir: str) -> DataFrame:

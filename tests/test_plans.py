@@ -16,6 +16,7 @@ from tests.support import plan_of
         (scoring.score_with_saved_models, 0),
         (scoring.reason_codes, 0),
         (modelling.stratified_split, 0),
+        (modelling.stratified_folds, 0),
         (modelling.design_matrix, 0),
         (reporting.portfolio_summary, 1),
         (reporting.constraint_audit, 1),
