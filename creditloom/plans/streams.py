@@ -1,36 +1,43 @@
 """Jobs that backfill the streams from the stored tables. Given the same ``output``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.features.updates import latest_features
 from creditloom.model.scorecard import newest_scorecard
 from creditloom.plans.common import read_candidates
 from creditloom.policy import STANDING_POLICY, Policy
-from creditloom.schemas import CANDIDATE_SCHEMA, DECISION_SCHEMA, EXPORT_COLUMNS, UPDATE_SCHEMA
+from creditloom.schemas import DECISION_SCHEMA, EXPORT_COLUMNS, UPDATE_SCHEMA
 from creditloom.sources.csv_files import restore_csv_files
 from creditloom.sources.files import Folder
 from creditloom.sources.inputs import read_input
-from creditloom.sources.scratch import cached, unique_name
+from creditloom.sources.scratch import unique_name
 from creditloom.sources.warehouse import Warehouse
 from creditloom.streaming import monitors
 from creditloom.streaming.approvals import approve_on_arrival
 from creditloom.streaming.landing import ingest_landed_files
-from creditloom.streaming.running import drain_into_files, drain_into_table, replay, replay_input
+from creditloom.streaming.running import backlog, drain_into_files, drain_into_table, replay_input
 
+DELIVERY_WAVES = 3
+# A forecast should err low, since budget that is still held back at the end earns nothing.
+EXPECTED_TURNOUT = 0.9
 
-def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int = 2
-) -> DataFrame:
-    """Deliver the archived CSV files to a watched folder in waves, and load each exactly once."""
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the archived CSV files to a watched folder in waves, and load each exactly once.
+
+    A wave lands as one folder, and a restart leaves the waves alone that have landed.
+    """
     warehouse = Warehouse(spark, output)
-    outbox = Folder(spark, warehouse.path(unique_name("_outbox")))
-    watched = Folder(spark, warehouse.path("landing"))
-    restore_csv_files(read_input(spark, data_dir, "loan_csv_records"), outbox.path)
+    records = read_input(spark, data_dir, "loan_csv_records")
+    outbox, watched = (Folder(spark, warehouse.path(name)) for name in ("_outbox", "landing"))
     watched.create()
-    pending = sorted(set(outbox.names("file_name=*")) - set(watched.names("file_name=*")))
-    for wave in range(waves):
-        for name in pending[wave::waves]:
-            outbox.move(name, f"{watched.path}/{name}")
+    for wave in range(DELIVERY_WAVES):
+        if not watched.names(f"wave={wave}"):
+            due = records.where(F.pmod(F.xxhash64("file_name"), F.lit(DELIVERY_WAVES)) == wave)
+            parcel = unique_name("wave")
+            restore_csv_files(due, f"{outbox.path}/{parcel}")
+            outbox.move(parcel, f"{watched.path}/wave={wave}")
         loaded = ingest_landed_files(watched.path, EXPORT_COLUMNS, warehouse)
     return loaded.select("file_name", *EXPORT_COLUMNS)
 
@@ -84,14 +91,24 @@ def stream_run_limits(
 
 
 def stream_loan_approvals(
-    spark: SparkSession, data_dir: str, output: str | None = None, policy: Policy = STANDING_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    policy: Policy = STANDING_POLICY,
+    expected_candidates: int | None = None,
 ) -> DataFrame:
-    """Approve or reject candidates for good as they arrive, keeping the limits at every moment."""
+    """Approve or reject candidates for good as they arrive, keeping the limits at every moment.
+
+    ``loan_arrivals`` says when each comes up. The budget is paced for ``expected_candidates``, by
+    default ``EXPECTED_TURNOUT`` of the scored loans. The feed itself is never counted in advance.
+    """
     warehouse = Warehouse(spark, output)
-    with cached(read_candidates(spark, data_dir)) as candidates:
-        expected = candidates.count()
-        arrivals = replay(candidates, warehouse, "candidates", CANDIDATE_SCHEMA)
-    return approve_on_arrival(arrivals, expected, policy, warehouse)
+    if expected_candidates is None:
+        scored = read_input(spark, data_dir, "loan_scores").count()
+        expected_candidates = round(EXPECTED_TURNOUT * scored)
+    arrivals = backlog(read_input(spark, data_dir, "loan_arrivals"), warehouse, "loan_arrivals")
+    candidates = read_candidates(spark, data_dir)
+    return approve_on_arrival(arrivals, candidates, expected_candidates, policy, warehouse)
 
 
 def _update_feed(data_dir: str, warehouse: Warehouse) -> DataFrame:

@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.functions.literals import constant, quoted
-from creditloom.operators.ordered import in_order
 from creditloom.session import shuffle_partitions
+from creditloom.sources.csv_records import (
+    count_fields,
+    join_lines,
+    or_fail,
+    well_quoted,
+    with_splits,
+)
 from creditloom.sources.files import Folder
 from creditloom.sources.inputs import MissingTableError
 
@@ -43,7 +49,6 @@ DELIVERY_ORDER = ("file_name", "piece", "position")
 OVERLONG_RECORD = "overlong_record"
 
 MIN_RECORDS_PER_PIECE, MAX_RECORDS_PER_PIECE = 2_000, 500_000
-MAX_BYTES_PER_TASK = 256 * 2**20
 
 # RFC 4180: a quote inside quotes is doubled, and no other character escapes anything.
 _DIALECT = {
@@ -53,41 +58,52 @@ _DIALECT = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": OVERLONG_RECORD,
 }
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "enforceSchema": "false"}
+_HEADER_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
+# The subfolders in which restored deliveries lie, by the name of the outermost.
+_LAYOUTS = {
+    "file_name": "file_name string, piece bigint",
+    "wave": "wave int, file_name string, piece bigint",
+}
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    max_bytes_per_task: int = MAX_BYTES_PER_TASK,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The records of a CSV file or folder as text, plus ``DELIVERY_ORDER`` and ``OVERLONG_RECORD``.
 
     Missing-value markers become null, short records are padded with nulls and empty ones skipped.
-    Without ``columns`` the names come from a header. A file with another header fails the read.
-
-    Fields may hold line breaks, so Spark's reader gives each file to one task. Files larger than
-    ``max_bytes_per_task`` are instead read as lines, in parallel, and put together into records.
+    Without ``columns`` the names come from a header. A file with another header, or one that ends
+    within quotes, fails the read. Files are parsed in parallel even if fields hold line breaks.
     """
     columns = columns or _header(spark, path)
-    is_large = F.col("_metadata.file_size") > max_bytes_per_task
-    position = F.monotonically_increasing_id()
-    parser = spark.read.format("csv").options(**_FILE_OPTIONS)
-    records = _scan(spark, parser, path, _text_schema(columns)).where(~is_large)
-    records = records.withColumn("position", position)
-    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), path, "line string")
-    lines = lines.where(is_large).withColumn("start", F.col("_metadata.file_block_start"))
-    if not lines.isEmpty():
-        whole = _join_lines(lines.withColumn("line_no", position))
-        records = records.unionByName(_parse_records(whole, columns))
-    return _clean(records, columns)
-
-
-def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of the CSV files that land in a folder, cleaned as by ``read_csv``."""
-    parser = spark.readStream.format("csv").options(**_FILE_OPTIONS)
-    return _clean(_scan(spark, parser, folder, _text_schema(columns)).drop("piece"), columns)
+    return parse_lines(_lines(spark, spark.read, path), columns)
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that land in a folder. Each batch holds whole files."""
+    return _lines(spark, spark.readStream, folder)
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What ``read_csv`` gives, for a batch of ``stream_lines``."""
+    text, is_first = F.col("record"), F.col("position") == 0
+    records = join_lines(lines).withColumn("record", F.rtrim(text, F.lit("\r")))
+    fields = F.from_csv(well_quoted(text), _text_schema(columns), _DIALECT)
+    # The parser marks short records too.
+    is_overlong = F.col("fields")[OVERLONG_RECORD].isNotNull() & (count_fields(text) > len(columns))
+    parsed = (
+        records.where(is_first | (text != ""))
+        .withColumn("fields", F.explode(F.array(fields)))
+        .select(
+            *(f"fields.{quoted(name)}" for name in columns),
+            F.when(is_overlong, text).alias(OVERLONG_RECORD),
+            *DELIVERY_ORDER,
+        )
+    )
+    # Spark names a column without a heading after its place.
+    headings = (F.coalesce(quoted(name), F.lit(f"_c{no}")) for no, name in enumerate(columns))
+    as_expected = F.array(*headings) == constant(columns, "array<string>")
+    as_expected &= F.isnull(OVERLONG_RECORD)
+    is_header = F.when(is_first, or_fail(as_expected, "another header"))
+    return _clean(parsed.where(is_header.isNull()), columns)
 
 
 def restore_csv_files(records: DataFrame, folder: str) -> None:
@@ -114,7 +130,7 @@ def restore_csv_files(records: DataFrame, folder: str) -> None:
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     try:
-        return spark.read.options(**_FILE_OPTIONS, recursiveFileLookup=True).csv(path).columns
+        return spark.read.options(**_HEADER_OPTIONS).csv(path).columns
     except AnalysisException as error:
         raise MissingTableError(f"cannot read a CSV header at {path}") from error
 
@@ -125,58 +141,17 @@ def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in (*columns, OVERLONG_RECORD))
 
 
-def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
-) -> DataFrame:
-    """Load plain files or restored pieces, with the ``file_name`` and ``piece`` of each row."""
-    if Folder(spark, path).last_name("file_name=*"):
-        return reader.schema(f"{schema}, file_name string, piece bigint").load(path)
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Load plain files or restored pieces, with the ``file_name`` and ``piece`` of each line."""
+    reader = reader.format("text").option("lineSep", "\n")
+    for outermost, subfolders in _LAYOUTS.items():
+        if Folder(spark, path).last_name(f"{outermost}=*"):
+            return with_splits(reader.schema(f"line string, {subfolders}").load(path))
     origin = {
         "file_name": F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"),
         "piece": F.lit(0).cast("bigint"),
     }
-    return reader.schema(schema).load(path).withColumns(origin)
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each file's ``record`` texts, with the number of their first line as ``position``.
-
-    Quotes come in pairs, so the lines that hold an odd number of them alternately begin and end a
-    record of several lines. All lines outside such a stretch are whole records.
-    """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    counted = lines.withColumns({"lines": F.lit(1), "odd": quotes % 2})
-    numbered = (
-        in_order(counted, ["start", "line_no"], ["file_name", "piece"])
-        .with_running_totals("lines", "odd")
-        .rows()
-        .withColumnRenamed("running_lines", "position")
-        .where(_or_fail(F.expr("total_odd % 2 = 0"), "an unmatched quote"))
-    )
-    is_whole = F.expr("odd = 0 AND running_odd % 2 = 0")
-    stretch = F.sort_array(F.collect_list(F.struct("position", "line")))
-    joined = (
-        numbered.where(~is_whole)
-        .groupBy("file_name", "piece", F.expr("(running_odd + 1) DIV 2"))
-        .agg(F.min("position").alias("position"), F.array_join(stretch["line"], "\n").alias("line"))
-    )
-    columns = [*DELIVERY_ORDER, F.col("line").alias("record")]
-    return numbered.where(is_whole).select(columns).union(joined.select(columns))
-
-
-def _parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.expr(r"trim(TRAILING '\r' FROM record)")
-    fields = F.inline(F.array(F.from_csv(text, _text_schema(columns), _DIALECT)))
-    parsed = records.where(text != "").select(*DELIVERY_ORDER, fields)
-    as_expected = F.array(*map(quoted, columns)).eqNullSafe(constant(columns, "array<string>"))
-    is_header = F.when(F.col("position") == 1, _or_fail(as_expected, "another header"))
-    return parsed.where(is_header.isNull())
-
-
-def _or_fail(condition: Column, defect: str) -> Column:
-    """True, or an error that names the file."""
-    message = F.concat(F.lit("the CSV file "), "file_name", F.lit(f" has {defect}"))
-    return F.when(condition, True).otherwise(F.raise_error(message))
+    return with_splits(reader.schema("line string").load(path)).withColumns(origin)
 
 
 def _clean(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -184,7 +159,4 @@ def _clean(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     cleaned = {
         name: F.expr(f"IF({quoted(name)} IN ({markers}), NULL, {quoted(name)})") for name in columns
     }
-    # The parser hands over the text of short records too; commas outside quotes tell them apart.
-    separators = F.length(F.regexp_replace(OVERLONG_RECORD, '"[^"]*+"|[^",]++', ""))
-    cleaned[OVERLONG_RECORD] = F.when(separators >= len(columns), F.col(OVERLONG_RECORD))
     return records.withColumns(cleaned)

@@ -136,9 +136,13 @@ class Table:
         Keys must be unique within ``rows`` and not null. Only ``rows`` are written, so the cost
         follows the size of the change rather than that of the table.
         """
+        return self.publish(self.draft_patch(rows, keys), **notes)
+
+    def draft_patch(self, rows: DataFrame, keys: Sequence[str] = ()) -> Version:
+        """Write what ``upsert`` would, without putting it in force."""
         current = self.current()
         if current is None:
-            return self.replace(rows, **notes)
+            return self.draft(rows)
         if current.patches and list(current.keys) != list(keys):
             raise ValueError(f"{self.path} is keyed by {list(current.keys)}, not by {list(keys)}")
         if len(current.patches) >= MAX_PATCHES:
@@ -146,8 +150,11 @@ class Table:
         number, patch = self._next_folder()
         schema = StructType.fromJson(current.schema).toNullable()
         rows.select(schema.names).to(schema).write.parquet(f"{self.path}/{patch}")
-        patched = replace(current, number=number, patches=[*current.patches, patch], keys=keys)
-        return self.publish(patched, **notes)
+        return replace(current, number=number, patches=[*current.patches, patch], keys=keys)
+
+    def newest_rows(self, version: Version) -> DataFrame:
+        """The rows that were written last for a version."""
+        return self._scan(version, [version.base, *version.patches][-1:])
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned drafts that the version in force leaves out."""

@@ -1,4 +1,4 @@
-"""Approve or reject candidates for good as they arrive."""
+"""Approve or reject candidates for good, day by day as they arrive."""
 
 import logging
 from dataclasses import asdict, dataclass, replace
@@ -12,7 +12,7 @@ from creditloom.schemas import CANDIDATE_COLUMNS, CANDIDATE_SCHEMA
 from creditloom.selection.outcomes import LimitsBrokenError, keeps_limits
 from creditloom.selection.problems import pose
 from creditloom.selection.whole_loans import select_loans
-from creditloom.sources.scratch import cached
+from creditloom.sources.scratch import new_folder
 from creditloom.sources.warehouse import Table, Warehouse
 from creditloom.streaming.running import drain
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 APPROVALS = "streamed_decisions"
 
+_DECISION = f"{CANDIDATE_SCHEMA}, approved int, arrived_on date, batch_no bigint"
+
 
 @dataclass(frozen=True)
 class Position:
@@ -33,9 +35,16 @@ class Position:
 
 
 def approve_on_arrival(
-    candidates: DataFrame, expected_candidates: int, policy: Policy, warehouse: Warehouse
+    arrivals: DataFrame,
+    candidates: DataFrame,
+    expected_candidates: int,
+    policy: Policy,
+    warehouse: Warehouse,
 ) -> DataFrame:
-    """Decide a stream of candidates, each loan coming once, and return all stored decisions.
+    """Decide the candidates that a stream of (``loan_id``, ``arrived_at``) names.
+
+    A loan is decided once, on the day of its first arrival. The loans of one day compete as a batch
+    and know nothing of later days, so the decisions follow from the data and not from its layout.
 
     Lending to the first comers would spend the budget on average loans. It is released instead in
     step with the share of ``expected_candidates`` seen, and each batch gets the best selection that
@@ -44,33 +53,37 @@ def approve_on_arrival(
     """
     table = warehouse.table(APPROVALS)
 
-    def decide(batch: DataFrame, batch_no: int) -> None:
-        stored = table.current()
-        if stored and stored.notes["batch_no"] >= batch_no:
-            return
-        position = Position(**stored.notes["position"]) if stored else Position()
-        with cached(batch):
-            seen = position.evaluated + batch.count()
-            released = policy.budget * min(1.0, seen / max(expected_candidates, 1))
-            _decide_batch(table, batch, batch_no, position, policy, released)
+    def decide(delivered: DataFrame, _: int) -> None:
+        first = delivered.groupBy("loan_id").agg(F.min(F.to_date("arrived_at")).alias("arrived_on"))
+        # Leaving out what is decided also makes it harmless to run a delivery again.
+        new = first.join(table.read_or_empty(_DECISION), "loan_id", "left_anti")
+        new, folder = new.join(candidates, "loan_id"), new_folder(warehouse.spark, "arrivals")
+        new.write.partitionBy("arrived_on").parquet(folder)
+        by_day = warehouse.spark.read.schema(new.schema).parquet(folder)
+        for (day,) in sorted(by_day.select("arrived_on").distinct().collect()):
+            batch = by_day.where(F.col("arrived_on") == day)
+            _decide_batch(table, batch, expected_candidates, policy)
 
-    drain(candidates.writeStream.foreachBatch(decide), warehouse, APPROVALS)
-    return table.read_or_empty(f"{CANDIDATE_SCHEMA}, approved int, batch_no bigint")
+    drain(arrivals.writeStream.foreachBatch(decide), warehouse, APPROVALS)
+    return table.read_or_empty(_DECISION)
 
 
-def _decide_batch(
-    table: Table, batch: DataFrame, batch_no: int, before: Position, policy: Policy, released: float
-) -> None:
+def _decide_batch(table: Table, batch: DataFrame, expected_candidates: int, policy: Policy) -> None:
+    """Write the batch's decisions, and publish them if the written rows keep the limits."""
+    stored = table.current()
+    before = Position(**stored.notes["position"]) if stored else Position()
+    batch_no = stored.notes["batch_no"] + 1 if stored else 0
+    seen = before.evaluated + batch.count()
+    released = policy.budget * min(1.0, seen / max(expected_candidates, 1))
     selection = select_loans(
         pose(batch, replace(policy, budget=max(released - before.deployed, 0.0))),
         risk_room=max(policy.risk_ceiling * before.deployed - before.capital_at_risk, 0.0),
         msme_room=max(before.msme_capital - policy.msme_floor * before.deployed, 0.0),
     )
-    decisions = selection.decisions.select(
-        *CANDIDATE_COLUMNS, "approved", F.lit(batch_no).cast("bigint").alias("batch_no")
-    )
+    decisions = selection.decisions.select(*CANDIDATE_COLUMNS, "approved", "arrived_on")
+    draft = table.draft_patch(decisions.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
     *sums, kept = (
-        portfolio_totals(decisions, policy, by=())
+        portfolio_totals(table.newest_rows(draft), policy, by=())
         .select([(F.col(name) + earlier).alias(name) for name, earlier in asdict(before).items()])
         .select("*", keeps_limits(policy))
         .first()
@@ -78,5 +91,5 @@ def _decide_batch(
     after = Position(*sums)
     if not kept:
         raise LimitsBrokenError(f"batch {batch_no} would break a limit: {after}")
-    table.append(decisions, batch_no=batch_no, position=asdict(after))
+    table.publish(draft, batch_no=batch_no, position=asdict(after))
     log.info("after batch %d: %s", batch_no, after)

@@ -5,19 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.sources.csv_files import OVERLONG_RECORD, stream_csv
+from creditloom.functions.literals import quoted
+from creditloom.sources.csv_files import OVERLONG_RECORD, parse_lines, stream_lines
+from creditloom.sources.scratch import cached
 from creditloom.sources.warehouse import Warehouse
-from creditloom.streaming.running import drain_into_files
+from creditloom.streaming.running import drain
 
 LANDED = "landed_loan_records"
+LANDED_REJECTS = "landed_rejected_records"
 
 
 def ingest_landed_files(folder: str, columns: Sequence[str], warehouse: Warehouse) -> DataFrame:
     """Append the files in ``folder`` that are new, and return all records loaded so far.
 
-    Over-long records go to the subfolder ``rejected=true`` in the same commit as the sound ones.
+    Files are split and parsed as by ``read_csv``. Over-long records go to a table of their own.
+    Each table notes its last batch, so one that is run again after a crash adds nothing twice.
     """
-    records = stream_csv(warehouse.spark, folder, columns)
-    flagged = records.withColumn("rejected", F.col(OVERLONG_RECORD).isNotNull())
-    stored = drain_into_files(flagged, warehouse, LANDED, partition_by=["rejected"])
-    return stored.where("NOT rejected").drop("rejected", OVERLONG_RECORD)
+
+    def load(lines: DataFrame, batch_no: int) -> None:
+        with cached(parse_lines(lines, columns)) as records:
+            is_sound = F.col(OVERLONG_RECORD).isNull()
+            sound = records.where(is_sound).drop(OVERLONG_RECORD)
+            for name, rows in {LANDED_REJECTS: records.where(~is_sound), LANDED: sound}.items():
+                stored = warehouse.table(name).current()
+                if stored is None or stored.notes["batch_no"] < batch_no:
+                    warehouse.table(name).append(rows, batch_no=batch_no)
+
+    drain(stream_lines(warehouse.spark, folder).writeStream.foreachBatch(load), warehouse, LANDED)
+    names = [quoted(name) for name in (*columns, "file_name")]
+    return warehouse.table(LANDED).read_or_empty(", ".join(f"{n} string" for n in names))[names]

@@ -89,6 +89,13 @@ def replay(rows: DataFrame, warehouse: Warehouse, name: str, schema: str) -> Dat
     return _stream_files(warehouse.spark, folder, schema, version.notes["files_per_batch"])
 
 
+def backlog(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Any rows as a stream that delivers them at once, for a job that orders them by itself."""
+    table = warehouse.table(f"_replays/{name}")
+    version = table.current() or table.replace(rows)
+    return warehouse.spark.readStream.schema(rows.schema).parquet(f"{table.path}/{version.base}")
+
+
 def _stream_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     limit = min(files_per_batch, MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)

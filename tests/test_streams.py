@@ -1,22 +1,30 @@
 """Streams end with the same tables whatever their batches, and resume after a crash."""
 
-from pathlib import Path
+from functools import partial
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from creditloom.model.scorecard import newest_scorecard
-from creditloom.plans import shared_sql, streams, streams_sql
-from creditloom.policy import STANDING_POLICY
+from creditloom.plans import loading_sql, shared_sql, streams, streams_sql
+from creditloom.plans.common import read_candidates
+from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.schemas import UPDATE_SCHEMA
+from creditloom.selection.whole_loans import Selection
 from creditloom.sources.inputs import read_input
 from creditloom.sources.warehouse import Table
-from creditloom.streaming.landing import LANDED, ingest_landed_files
+from creditloom.streaming import approvals
+from creditloom.streaming.approvals import approve_on_arrival
+from creditloom.streaming.landing import LANDED_REJECTS, ingest_landed_files
 from creditloom.streaming.monitors import scored_updates
-from creditloom.streaming.running import drain_into_files, replay_input
+from creditloom.streaming.running import backlog, drain_into_files, replay_input
 from tests.exact_selection import fractional_optimum, knapsack_terms
 from tests.support import assert_matches_sql, frame, run_sql, tuples
 
+MERIT = "try_divide(expected_interest, loan_amnt) - 2 * prob_default"
+
 
 def crash_in_second_batch(job, spark, data_dir: str, output: str, after_publishing: bool) -> None:
     publish = Table.publish
@@ -42,8 +50,9 @@ def crash_in_second_batch(job, spark, data_dir: str, output: str, after_publishi
         (streams.stream_daily_defaults, streams_sql.DAILY_DEFAULTS),
         (streams.stream_default_alerts, streams_sql.DEFAULT_ALERTS),
         (streams.stream_run_limits, streams_sql.LIMIT_USAGE),
+        (streams.stream_csv_ingest, loading_sql.LOADED_RECORDS_BY_FILE),
     ],
-    ids=["features", "days", "alerts", "limits"],
+    ids=["features", "days", "alerts", "limits", "files"],
 )
 def test_a_crashed_stream_resumes(spark, awkward_dir, tmp_path, job, statement, after_publishing):
     crash_in_second_batch(job, spark, awkward_dir, str(tmp_path), after_publishing)
@@ -69,26 +78,74 @@ def test_landed_files_are_loaded_once_and_long_records_set_aside(tmp_path, wareh
     ingest_landed_files(str(landing), ["id", "note"], warehouse)
     loaded = ingest_landed_files(str(landing), ["id", "note"], warehouse)
     assert tuples(loaded) == [("1", "x", "a.csv"), *[("1", "x", "b.csv")] * 2, ("3", None, "a.csv")]
-    rejects = warehouse.spark.read.parquet(str(Path(warehouse.path(LANDED), "rejected=true")))
+    rejects = warehouse.read(LANDED_REJECTS)
     assert tuples(rejects.select("overlong_record")) == [("2,y,surplus",)]
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_approvals_keep_the_limits_and_come_near_hindsight(
-    spark, sample_dir, tmp_path, after_publishing
-):
-    job = streams.stream_loan_approvals
-    crash_in_second_batch(job, spark, sample_dir, str(tmp_path), after_publishing)
-    decisions = frame(job(spark, sample_dir, str(tmp_path)), "loan_id")
-    candidates = frame(run_sql(f"FROM {shared_sql.CANDIDATES}", sample_dir), "loan_id")
-    assert decisions[candidates.columns].equals(candidates)
+def test_a_restarted_csv_stream_rewrites_nothing(spark, awkward_dir, tmp_path):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+
+    loaded = tuples(streams.stream_csv_ingest(spark, awkward_dir, str(tmp_path)))
+    written = files()
+    assert tuples(streams.stream_csv_ingest(spark, awkward_dir, str(tmp_path))) == loaded
+    assert files() == written
+
 
-    terms = knapsack_terms(candidates, STANDING_POLICY)
+def share_of_hindsight(decisions: pd.DataFrame, policy: Policy) -> float:
+    """Checks the limits after every batch, and compares the profit with the best for all loans."""
+    terms = knapsack_terms(decisions, policy)
     approved = decisions[decisions.approved == 1]
-    after_each_batch = terms.loc[approved.index].groupby(approved.batch_no).sum().cumsum()
-    assert len(after_each_batch) == 3
-    assert (after_each_batch[["capital", "risk", "floor"]] <= [5e7, 1e-6, 1e-6]).all(axis=None)
-    assert after_each_batch.profit.max() > 0.995 * fractional_optimum(terms, STANDING_POLICY)
+    running = terms.loc[approved.index].groupby(approved.batch_no).sum().cumsum()
+    assert (running[["capital", "risk", "floor"]] <= [policy.budget, 1e-6, 1e-6]).all(axis=None)
+    return terms.profit[approved.index].sum() / fractional_optimum(terms, policy)
+
+
+def test_approvals_follow_the_data_through_crashes_and_layouts(spark, small_dir, tmp_path):
+    policy = Policy(budget=5e6)
+    job = partial(streams.stream_loan_approvals, policy=policy)
+    runs = []
+    for after_publishing, partitions in ((False, 2), (True, 8)):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        output = str(tmp_path / str(partitions))
+        crash_in_second_batch(job, spark, small_dir, output, after_publishing)
+        runs.append(frame(job(spark, small_dir, output), "loan_id"))
+    assert runs[0].equals(runs[1]) and runs[0].batch_no.max() >= 8
+
+    first = "(SELECT loan_id, min(arrived_at)::DATE AS arrived_on FROM loan_arrivals GROUP BY 1)"
+    statement = f"FROM {shared_sql.CANDIDATES} JOIN {first} USING (loan_id)"
+    arrived = frame(run_sql(statement, small_dir), "loan_id")
+    assert runs[0][arrived.columns].equals(arrived)
+    assert share_of_hindsight(runs[0], policy) > 0.85
+
+
+@pytest.mark.parametrize(
+    ("day", "least_share"),
+    [
+        ("pmod(hash(loan_id), 3)", 0.995),
+        (f"ntile(4) OVER (ORDER BY {MERIT})", 0.6),
+        ("IF(purpose <=> 'small_business', 2, pmod(hash(loan_id), 3))", 0.6),
+    ],
+    ids=["at random", "worst loans first", "small businesses last"],
+)
+def test_approvals_in_any_order_keep_the_limits(spark, sample_dir, warehouse, day, least_share):
+    candidates = read_candidates(spark, sample_dir)
+    times = candidates.selectExpr("loan_id", f"date_add(DATE '2026-07-01', {day}) AS arrived_at")
+    arrivals = backlog(times, warehouse, "arrivals")
+    decided = approve_on_arrival(arrivals, candidates, times.count(), STANDING_POLICY, warehouse)
+    assert share_of_hindsight(frame(decided, "loan_id"), STANDING_POLICY) > least_share
+
+
+def test_a_batch_whose_written_rows_break_a_limit_is_not_published(
+    spark, small_dir, warehouse, monkeypatch
+):
+    def approve_all(posed, **_):
+        return Selection(posed.withColumn("approved", F.lit(1)), None)
+
+    monkeypatch.setattr(approvals, "select_loans", approve_all)
+    with pytest.raises(StreamingQueryException, match="would break a limit"):
+        streams.stream_loan_approvals(spark, small_dir, warehouse.root, Policy(budget=1))
+    assert warehouse.table(approvals.APPROVALS).current() is None
 
 
 def test_no_candidates_give_no_decisions(spark, empty_dir):
