@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.plans import stages
 from creditloom.policy import STANDING_POLICY, Policy
 from creditloom.reports import dashboard, review
+from creditloom.reports.tail_loss import tail_losses
 from creditloom.reports.totals import PER_RUN, audit_limits
 from creditloom.sources.inputs import read_input
 from creditloom.sources.warehouse import Warehouse
@@ -95,5 +96,12 @@ def pd_stress_test(
     return review.stress(_decisions(spark, data_dir), policy)
 
 
+def tail_loss_estimates(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDING_POLICY
+) -> DataFrame:
+    """Estimate how much each run's portfolio can lose when defaults come together."""
+    return tail_losses(_decisions(spark, data_dir), policy)
+
+
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "past_decisions")
