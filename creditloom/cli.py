@@ -1,4 +1,4 @@
-"""The command line: run the whole chain from CSV files, or any single job."""
+"""The command line: run the whole chain from CSV files or a database, its checks, or one job."""
 
 import argparse
 import inspect
@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 from creditloom.plans import (
     book_statistics,
     data_checks,
+    diagnostics,
     end_to_end,
     loading,
     modelling,
     portfolio,
+    relational,
     reporting,
     scoring,
     streams,
 )
 from creditloom.plans.stages import RESULTS
-from creditloom.policy import Policy
+from creditloom.policy import LIMITS, Policy
 from creditloom.session import build_session
 from creditloom.sources.database import URL_VARIABLE, Database
 from creditloom.sources.inputs import MissingTableError
@@ -29,6 +31,8 @@ from creditloom.sources.warehouse import Warehouse
 _JOB_MODULES = (
     end_to_end,
     loading,
+    relational,
+    diagnostics,
     data_checks,
     book_statistics,
     modelling,
@@ -59,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         policy = Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
-        args.database = Database.from_environment() if args.publish else None
+        args.database = Database.from_environment() if args.needs_database else None
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -72,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_chain(args: argparse.Namespace, policy: Policy) -> None:
     warehouse = Warehouse(build_session(args.local), args.output)
-    run = end_to_end.PortfolioRun(args.csv, warehouse, policy, args.batch_size)
+    run = end_to_end.PortfolioRun(args.csv, warehouse, policy)
     if args.stage:
         run.run_stage(args.stage)
     else:
@@ -82,10 +86,22 @@ def _run_chain(args: argparse.Namespace, policy: Policy) -> None:
         args.database.write(warehouse.read(RESULTS), RESULTS)
 
 
+def _run_on_database(args: argparse.Namespace, policy: Policy) -> None:
+    warehouse = Warehouse(build_session(args.local), args.output)
+    for stage in [args.stage] if args.stage else relational.DATABASE_STAGES:
+        relational.DatabaseRun(args.database, warehouse, policy).run_stage(stage)
+
+
+def _check_tables(args: argparse.Namespace, policy: Policy) -> None:
+    warehouse = Warehouse(build_session(args.local), args.output)
+    for check in args.only:
+        diagnostics.Diagnostics(warehouse, policy).run([check]).show(100, truncate=False)
+
+
 def _run_job(args: argparse.Namespace, policy: Policy) -> None:
     spark, job = build_session(args.local), jobs()[args.name]
     accepted = inspect.signature(job).parameters
-    settings = {"output": args.output, "policy": policy}
+    settings = dict(output=args.output, policy=policy, expected_candidates=args.expected_candidates)
     result = job(spark, args.data, **{name: settings[name] for name in settings.keys() & accepted})
     if args.output:
         table = Warehouse(spark, args.output).table(f"results/{args.name}")
@@ -98,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     for field in fields(Policy):
         flag = "--" + field.name.replace("_", "-")
-        shared.add_argument(flag, type=float, default=field.default, help="default: %(default)s")
+        kind = {"type": float} if field.name in LIMITS else {"nargs": "+", "metavar": "PURPOSE"}
+        shared.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
 
     parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -108,13 +125,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", required=True, help="the delivered CSV file or folder")
     run.add_argument("--output", required=True, help="the folder for the stored tables")
     run.add_argument("--stage", choices=end_to_end.STAGES, help="run this stage alone")
-    run.add_argument("--batch-size", type=int, help="select among a repeatable sample of this size")
-    run.add_argument("--publish", action="store_true", help=f"copy the results to ${URL_VARIABLE}")
+    publishing = f"copy the results to ${URL_VARIABLE}"
+    run.add_argument("--publish", action="store_true", dest="needs_database", help=publishing)
     run.set_defaults(carry_out=_run_chain)
 
+    database = commands.add_parser("database", parents=[shared], help=f"run on ${URL_VARIABLE}")
+    database.add_argument("--output", required=True, help="the folder for reports and dashboard")
+    database.add_argument("--stage", choices=relational.DATABASE_STAGES, help="run only this one")
+    database.set_defaults(carry_out=_run_on_database, needs_database=True)
+
+    check = commands.add_parser("check", parents=[shared], help="check the tables of a run")
+    check.add_argument("--output", required=True, help="the folder that the run has written")
+    check.add_argument("--only", nargs="+", choices=diagnostics.CHECKS, default=diagnostics.CHECKS)
+    check.set_defaults(carry_out=_check_tables, needs_database=False)
+
     job = commands.add_parser("job", parents=[shared], help="run one job on the input tables")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="see 'creditloom list'")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="the folder for the job's tables and its result")
-    job.set_defaults(carry_out=_run_job, publish=False)
+    job.add_argument("--expected-candidates", type=int, help="the volume to pace approvals for")
+    job.set_defaults(carry_out=_run_job, needs_database=False)
     return parser

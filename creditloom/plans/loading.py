@@ -1,7 +1,6 @@
-"""Jobs that bring records in, keep the stored tables current and hand decisions on."""
+"""Jobs that bring records in and keep the stored tables current."""
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from creditloom.plans import stages
 from creditloom.plans.common import restore_deliveries
 from creditloom.schemas import EXPORT_COLUMNS
 from creditloom.sources.csv_files import OVERLONG_RECORD
-from creditloom.sources.database import URL_VARIABLE, Database
 from creditloom.sources.inputs import read_input
 from creditloom.sources.scratch import cached
 from creditloom.sources.warehouse import Warehouse
@@ -72,22 +70,3 @@ def rescore_updated_loans(
     changed = latest_features(read_input(spark, data_dir, "loan_updates"))
     rescored = with_scores(changed, card).withColumn("model_id", F.lit(model_id))
     return table.read(table.upsert(rescored, ["loan_id"], model_id=model_id))
-
-
-def export_decisions_to_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None, append: bool = False
-) -> DataFrame:
-    """Publish the saved decisions to the dashboard's database, and return the table as read back.
-
-    Without ``database`` the environment names it. If it does not, a local session tries the export
-    on an embedded database, and a cluster fails.
-    """
-    if database is None and os.getenv(URL_VARIABLE):
-        database = Database.from_environment()
-    database = database or Database.embedded(spark)
-    decisions = read_input(spark, data_dir, "past_decisions")
-    log.info("exported %d decisions", database.write(decisions, stages.RESULTS, append))
-    # Runs differ widely in size, so the table is read back in even ranges of the score instead.
-    ranks = [no / database.max_connections for no in range(1, database.max_connections)]
-    cuts = decisions.approxQuantile("prob_default", ranks, 0.01)
-    return database.read_table(spark, stages.RESULTS, "prob_default", cuts)
