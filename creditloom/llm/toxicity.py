@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import literal_table
+from creditloom.functions.measures import total
 from creditloom.llm.bloom import BlockedBloom
 from creditloom.llm.columns import per_text, with_fields
+from creditloom.operators.dedupe import first_per_key
 from creditloom.sources.scratch import stored
 
 # Harmless uses of English words that can also be insults.
@@ -51,7 +53,7 @@ _ASCII_FOLDING = bytes(
 # Added to every text's words, so that one weak term does not condemn a very short text.
 _PRIOR_WORDS = 50
 _STEM_LENGTHS = (4, 5, 6)
-_MIN_RATE_RATIO = 30.0
+_MIN_RATE_RATIO = 10.0
 _MIN_EVIDENCE = 6.0
 _HALF_WEIGHT_EVIDENCE = 10.0
 _MIN_HARMLESS_USES = 3
@@ -175,18 +177,21 @@ def _id() -> Column:
 def _word_counts(examples: DataFrame) -> DataFrame:
     """Per word, its ``clean`` uses and its ``toxic`` ones, with the first and last toxic document.
 
-    A toxic use counts once per pair of neighbouring words, so copies of one text add nothing.
+    Repetition must not make ordinary words look toxic. So a toxic use counts once per pair of
+    neighbouring words, and of near copies, which mostly share their smallest hash, one is kept.
     """
     words = F.col("words")
     split = examples.select("doc_id", "toxic", F.split("text", " ").alias("words"))
 
     def in_context(word: Column, at: Column) -> Column:
-        context = F.xxhash64(F.get(words, at - 1), F.get(words, at + 1))
+        context = F.xxhash64(F.get(words, at - 1), word, F.get(words, at + 1))
         return F.struct(word.alias("word"), context.alias("context"))
 
+    contexts = F.transform(words, in_context)
+    marked = split.where("toxic").withColumn("smallest", F.array_min(contexts["context"]))
     toxic = (
-        split.where("toxic")
-        .select("doc_id", F.inline(F.transform(words, in_context)))
+        first_per_key(marked, ["smallest"], ["doc_id", "words"])
+        .select("doc_id", F.inline(contexts))
         .groupBy("word", "context")
         .agg(F.min("doc_id").alias("doc_id"))
     )
@@ -210,27 +215,38 @@ def _with_terms(words: DataFrame) -> DataFrame:
 
 
 def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
-    """Weights from 0 to 1 that grow with the log-likelihood ratio of a term's two rates of use."""
+    """Weights from 0 to 1 that grow with the log-likelihood ratio of a term's two rates of use.
+
+    A beginning gets no credit for words that are terms by themselves. It would otherwise spread
+    their weight to the harmless words that begin alike.
+    """
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not (all_toxic and all_clean):
         return {}
     toxic, clean = F.col("toxic"), F.col("clean")
     common_rate = (toxic + clean) / (all_toxic + all_clean)
     evidence = sum(
-        F.zeroifnull(uses * F.log(uses / total / common_rate))
-        for uses, total in ((toxic, all_toxic), (clean, all_clean))
+        F.zeroifnull(uses * F.log(uses / volume / common_rate))
+        for uses, volume in ((toxic, all_toxic), (clean, all_clean))
     )
+
+    def is_lopsided(toxic: Column, clean: Column) -> Column:
+        return toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean
+
+    is_telling = F.expr("first < last") & is_lopsided(toxic, clean) & (evidence > _MIN_EVIDENCE)
+    of_others = (total(uses, where=~F.col("is_term")) for uses in (toxic, clean))
     terms = (
-        _with_terms(words)
+        _with_terms(words.withColumn("is_term", is_telling))
         .groupBy("term")
         .agg(
             F.sum(toxic).alias("toxic"),
             F.sum(clean).alias("clean"),
-            (F.min("first") < F.max("last")).alias("in_several"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            is_lopsided(*of_others).alias("fits_others"),
         )
-        .where(F.col("in_several") & (toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean))
+        .where(is_telling & F.col("fits_others"))
         .select("term", (evidence - _MIN_EVIDENCE).alias("surplus"))
-        .where("surplus > 0")
     )
     best = terms.orderBy(F.desc("surplus"), "term").limit(max_terms).collect()
     return {term: surplus / (surplus + _HALF_WEIGHT_EVIDENCE) for term, surplus in best}
