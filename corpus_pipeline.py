@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 tables. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from creditloom.llm.queries import TOKENIZER_FILE, TRAINING_MIX, toxicity_lexico
 from creditloom.llm.secret_scan import MASK, BlobLedger, redact_secrets
 from creditloom.llm.toxicity import drop_toxic
 from creditloom.llm.vocabulary import Vocabulary
+from creditloom.session import build_session
 from creditloom.sources.inputs import read_input
-from creditloom.sources.scratch import new_folder, stored
+from creditloom.sources.scratch import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +67,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_input(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and reread.
+
+    It goes to a subfolder of ``output`` with the stage's name, by default in the shared folder.
+    """
+    docs, output = read_input(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), f"{output}/{name}"
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    run(build_session(args.local), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
