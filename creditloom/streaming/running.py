@@ -68,9 +68,10 @@ def drain_into_files(
 def replay_input(warehouse: Warehouse, data_dir: str, name: str, schema: str) -> DataFrame:
     """An input table as a stream of several batches. One that has enough files is not copied."""
     rows = read_input(warehouse.spark, data_dir, name)
-    files_per_batch = len(rows.inputFiles()) // REPLAY_BATCHES
+    path = input_path(data_dir, name)
+    files_per_batch = warehouse.spark.read.format("binaryFile").load(path).count() // REPLAY_BATCHES
     if files_per_batch:
-        return _stream_files(warehouse.spark, input_path(data_dir, name), schema, files_per_batch)
+        return _stream_files(warehouse.spark, path, schema, files_per_batch)
     return replay(rows, warehouse, name, schema)
 
 
