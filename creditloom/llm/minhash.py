@@ -71,29 +71,26 @@ def colliding_members(tiles: pa.RecordBatch, min_collisions: int) -> pa.RecordBa
     """For each tile, the members that collide often enough with another: ``node``, ``partners``.
 
     A tile holds one or two blocks of a posting list. The long lists that the prefixes skipped are
-    probed through the signatures, which complete each count. A pair is reported only by the first
-    list in which both prefixes meet, and not at all if it is known to be connected.
+    probed through each member's sketch, a byte per coordinate, which can only overstate a count.
+    A pair is reported only by the first list in which both prefixes meet, and not at all if it is
+    known to be connected.
     """
     members = tiles["members"].flatten()
     nodes, groups, blocks = (members.field(name).to_numpy() for name in ("node", "group", "block"))
-    signatures, in_prefix = (
-        members.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(nodes), -1)
-        for name in ("signature", "in_prefix")
-    )
+    sketches = members.field("sketch").flatten().to_numpy().reshape(len(nodes), -1)
+    earlier_values = members.field("earlier")
     ends = np.cumsum(tiles["members"].value_lengths().to_numpy())
-    settings = zip(tiles["coordinate"].to_pylist(), tiles["across"].to_pylist(), strict=True)
 
     found_in, found, partners, start = [], [], [], 0
-    for number, (end, (coordinate, across)) in enumerate(zip(ends, settings, strict=True)):
+    for number, (end, across) in enumerate(zip(ends, tiles["across"].to_pylist(), strict=True)):
         tile, start = slice(start, end), end
-        equal = signatures[tile, None] == signatures[None, tile]
+        collisions = (sketches[tile, None] == sketches[None, tile]).sum(axis=2)
         side = blocks[tile] if across else nodes[tile]
-        pairs = (equal.sum(axis=2) >= min_collisions) & (side[:, None] < side)
+        pairs = (collisions >= min_collisions) & (side[:, None] < side)
+        pairs &= groups[tile, None] != groups[tile]
         if not pairs.any():
             continue
-        earlier = in_prefix[tile, :coordinate]
-        met_earlier = (equal[:, :, :coordinate] & earlier[:, None] & earlier).any(axis=2)
-        pairs &= ~met_earlier & (groups[tile, None] != groups[tile])
+        pairs &= ~_share_a_value(earlier_values[tile])
         for member in np.flatnonzero((pairs | pairs.T).any(axis=1)):
             found_in.append(number)
             found.append(nodes[tile][member])
@@ -132,3 +129,10 @@ def confirmed_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
                 others.append(nodes[other])
         in_one[sets[one]] = False
     return pa.table({"one": pa.array(ones, pa.int64()), "other": pa.array(others, pa.int64())})
+
+
+def _share_a_value(lists: pa.ListArray) -> np.ndarray:
+    values, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(lists), len(values)), np.float32)
+    holds[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), column] = 1
+    return holds @ holds.T > 0

@@ -231,17 +231,14 @@ class _InvertedJoin:
             *_LIST, "node", "group", block.alias("block"), F.explode(facing).alias("facing")
         )
 
-        coordinates = F.sequence(F.lit(0), F.lit(self.minhash.coordinates - 1))
-        members = self.prefixes.select(
-            "node",
-            # Half the bits are enough to tell the values of two nodes apart.
-            F.transform("signature", lambda value: F.hash(value)).alias("signature"),
-            F.transform(coordinates, lambda c: F.array_contains("prefix", c)).alias("in_prefix"),
-        )
-        member = F.struct("node", "group", "block", "signature", "in_prefix")
+        sketch = F.transform("signature", lambda x: F.shiftright(F.hash(x), 24).cast("byte"))
+        values = F.transform("prefix", lambda coordinate: F.get("signature", coordinate))
+        members = self.prefixes.withColumns({"values": values, "sketch": sketch})
+        earlier = F.filter("values", lambda _, place: F.get("prefix", place) < F.col("coordinate"))
+        member = F.struct("node", "group", "block", "sketch", earlier.alias("earlier"))
         return (
             seats.join(members, "node")
             .groupBy(F.struct(*_LIST, low.alias("low"), high.alias("high")).alias("tile"))
             .agg(F.collect_list(member).alias("members"))
-            .select("*", "tile.coordinate", F.expr("tile.low < tile.high").alias("across"))
+            .withColumn("across", F.expr("tile.low < tile.high"))
         )
