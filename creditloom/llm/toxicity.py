@@ -19,6 +19,7 @@ from creditloom.functions.measures import total
 from creditloom.llm.bloom import BlockedBloom
 from creditloom.llm.columns import per_text, with_fields
 from creditloom.operators.dedupe import first_per_key
+from creditloom.operators.lookup import lookup
 from creditloom.sources.scratch import stored
 
 # Harmless uses of English words that can also be insults.
@@ -109,7 +110,10 @@ def learn_lexicon(
     known = stored(known.agg(F.max(F.col("toxic") == 1).alias("toxic")), "toxic-labels")
     maybe_labelled, _ = BlockedBloom.of(known.withColumn("key", _id()), "key").split(docs, _id())
     folded = per_text(lambda: lambda text: (fold(text),), "text string", F.col("text"))["text"]
-    examples = maybe_labelled.select("doc_id", "text").join(known, "doc_id")
+    texts = maybe_labelled.select("doc_id", "text")
+    examples = lookup(
+        texts, known, ["doc_id"], table_rows=known.count(), spread_by="text", how="inner"
+    )
     examples = stored(examples.withColumn("text", folded), "toxic-examples")
 
     words = stored(_word_counts(examples), "toxic-words")
