@@ -155,7 +155,8 @@ class Encoder:
         waiting += self._normalized(text[start:end])
         yield self._ending(self._words_in(waiting).findall(waiting))
 
-    def _words_in(self, text: str) -> regex.Pattern:
+    def _words_in(self, text: str) -> "regex.Pattern":
+        # The type is only named, because this class travels to tasks and the type cannot.
         return self._any_words if _BEYOND_LATIN.search(text) else self._latin_words
 
     def _normalized(self, text: str) -> str:
