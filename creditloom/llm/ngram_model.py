@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.columns import text_bytes
 from creditloom.llm.count_filter import CountFilter, shard_of, shard_words
-from creditloom.llm.ngrams import RUN_BYTES, Ngrams, runs_of
+from creditloom.llm.ngrams import Ngrams, runs_of
 from creditloom.sources.scratch import stored
 
 MAX_BROADCAST_BYTES = 2**27
@@ -32,6 +32,8 @@ _Batches = Iterator[pa.RecordBatch]
 _Probe = Callable[[np.ndarray], np.ndarray]
 _Scorer = Callable[[pa.RecordBatch | pa.Table, _Probe], pa.Table]
 
+# How much text a task handles at once. Long runs combine more keys before a shuffle.
+_SHORT_RUN_BYTES, _LONG_RUN_BYTES = 2**20, 2**23
 _KEYS_BEFORE_COMBINING = 2**21
 _SHARD = "shard bigint, words binary, size bigint, tokens array<bigint>, counts array<bigint>"
 _SCORES = "n_tokens bigint, n_known bigint, log_counts double, score double, rare array<bigint>"
@@ -69,7 +71,7 @@ def train_ngram_model(
     shard_count = max(math.ceil((volume or 0) * max(order - 1, 1) / text_bytes_per_shard), 1)
 
     def count_runs(batches: _Batches) -> _Batches:
-        for run in runs_of(batches, 2 * RUN_BYTES):
+        for run in runs_of(batches, _LONG_RUN_BYTES):
             ngrams = Ngrams.of(run["text"], order)
             for size in range(1, order + 1):
                 keys, counts = np.unique(ngrams.occurring(size), return_counts=True)
@@ -212,7 +214,7 @@ def _probe_broadcast(texts: DataFrame, model: NgramModel, score: _Scorer, fields
     shared = texts.sparkSession.sparkContext.broadcast((words, borders))
 
     def score_runs(batches: _Batches) -> _Batches:
-        for run in runs_of(batches):
+        for run in runs_of(batches, _SHORT_RUN_BYTES):
             yield from score(run, CountFilter(*shared.value).levels).to_batches()
 
     return texts.mapInArrow(score_runs, fields)
@@ -223,7 +225,8 @@ def _probe_shards(texts: DataFrame, model: NgramModel, score: _Scorer, fields: s
     order, shard_count = model.order, model.shard_count
 
     def number_runs(batches: _Batches) -> _Batches:
-        for number, run in enumerate(runs_of(batches), TaskContext.get().partitionId() << 32):
+        first = TaskContext.get().partitionId() << 32
+        for number, run in enumerate(runs_of(batches, _LONG_RUN_BYTES), first):
             yield run.append_column("run", pa.repeat(number, len(run)))
 
     def ask(rows: pa.Table) -> pa.Table:

@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 from creditloom.llm.count_filter import counts_of
 from creditloom.llm.hashing import GOLDEN, extended, word_hashes
 
-RUN_BYTES = 2**22
-
 # The token that ends a text, and that serves as the history of its first word.
 _END = np.array([GOLDEN])
 # The most weight that a history gets, and the count at which it gets half of that.
@@ -70,7 +68,7 @@ class Ngrams:
         return self.sum_by_text(np.log10(chances))
 
 
-def runs_of(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+def runs_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows again, in non-empty runs with about ``size`` bytes of ``text``."""
     for batch in batches:
         run = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
