@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +62,9 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def steady_file_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, all scans of a file split it alike, even if executors come and go."""
+    cores = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.files.minPartitionNum": str(cores)})

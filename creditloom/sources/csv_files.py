@@ -72,6 +72,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     Missing-value markers become null, short records are padded with nulls and empty ones skipped.
     Without ``columns`` the names come from a header. A file with another header, or one that ends
     within quotes, fails the read. Files are parsed in parallel even if fields hold line breaks.
+    That takes two scans, which fail if they split a file differently; see ``steady_file_splits``.
     """
     columns = columns or _header(spark, path)
     return parse_lines(_lines(spark, spark.read, path), columns)
