@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,8 @@ def train_classifier(
         .toArrow()
         .sort_by("machine")
     )
-    return LanguageClassifier(learned, _as_matrix(machines["weights"]))
+    weights = machines["weights"].combine_chunks().flatten().to_numpy()
+    return LanguageClassifier(learned, weights.reshape(-1, 2**_FEATURE_BITS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -156,21 +158,21 @@ def text_features(text: str) -> np.ndarray:
     return np.sqrt(counts.astype(np.float32) / np.float32(counts.sum()))
 
 
-def fit_svm(vectors: np.ndarray, signs: np.ndarray, cost: float = _COST) -> np.ndarray:
+def fit_svm(vectors: Sequence[np.ndarray], signs: np.ndarray, cost: float = _COST) -> np.ndarray:
     """The weights that minimise half their squared length plus ``cost`` times the hinge losses.
 
     This is coordinate descent on the dual problem (Hsieh et al., 2008). All vectors have length 1
     and no negative entry, so the machine needs no separate intercept.
     """
-    signed = vectors * signs[:, None].astype(vectors.dtype)
-    weights, duals = np.zeros_like(signed[0]), [0.0] * len(signed)
+    weights, duals = np.zeros_like(vectors[0]), [0.0] * len(vectors)
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for row in random.permutation(len(signed)):
-            dual = min(max(duals[row] + 1 - float(weights @ signed[row]), 0.0), cost)
+        for row in random.permutation(len(vectors)):
+            vector, sign = vectors[row], int(signs[row])
+            dual = min(max(duals[row] + 1 - sign * float(weights @ vector), 0.0), cost)
             if step := dual - duals[row]:
-                weights += step * signed[row]
+                weights += step * sign * vector
                 duals[row], largest_step = dual, max(largest_step, abs(step))
         if largest_step < _TOLERANCE:
             break
@@ -196,14 +198,11 @@ def _contests(families: Sequence[tuple[str, ...]]) -> list[tuple[Sequence[str],
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by([("place", "ascending"), ("lang", "ascending")])
-    weights = fit_svm(_as_matrix(examples["x"]), examples["sign"].to_numpy())
+    order = pc.sort_indices(examples, [("place", "ascending"), ("lang", "ascending")]).to_numpy()
+    vectors = [examples["x"][row].values.to_numpy() for row in order]
+    weights = fit_svm(vectors, examples["sign"].to_numpy()[order])
     return pa.table({"machine": examples["machine"][:1], "weights": [weights]})
 
 
-def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(-1, 2**_FEATURE_BITS)
-
-
 def _confidence(margin: float) -> float:
     return float(1 + np.tanh(_STEEPNESS * margin / 2)) / 2
