@@ -7,6 +7,7 @@ text or a single word is. Rows are never shuffled.
 """
 
 import codecs
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import normalizers
 
 from creditloom.llm.columns import per_text, per_value, with_fields
-from creditloom.llm.vocabulary import Vocabulary, byte_letters
+from creditloom.llm.vocabulary import LATIN, Vocabulary, byte_letters
 
 STEP = 2**15
 CACHED_WORDS = 400_000
@@ -29,7 +30,7 @@ _WORD_CONTEXT = 3
 # Unicode composition never reaches across the start of such a character.
 _COMPOSITION_BORDER = regex.compile(r"(?=\p{ccc=0})\p{NFC_QC=Y}")
 # Latin letters are composed already, and all Unicode versions agree on their lower case.
-_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]")
+_BEYOND_LATIN = re.compile(f"[^{re.escape(LATIN)}]")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -127,7 +128,7 @@ class Encoder:
         self._vocabulary, self._step = vocabulary, step
         self._merger = WordMerger(vocabulary)
         self._any_words = regex.compile(vocabulary.word_pattern)
-        self._latin_words = regex.compile(vocabulary.latin_pattern)
+        self._latin_words = re.compile(vocabulary.latin_pattern)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._recent: dict[str, bytes] = {}
@@ -155,8 +156,8 @@ class Encoder:
         waiting += self._normalized(text[start:end])
         yield self._ending(self._words_in(waiting).findall(waiting))
 
-    def _words_in(self, text: str) -> "regex.Pattern":
-        # The type is only named, because this class travels to tasks and the type cannot.
+    def _words_in(self, text: str) -> "re.Pattern | regex.Pattern":
+        # The types are only named, because this class travels to tasks and the second cannot.
         return self._any_words if _BEYOND_LATIN.search(text) else self._latin_words
 
     def _normalized(self, text: str) -> str:

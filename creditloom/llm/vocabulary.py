@@ -13,15 +13,19 @@ from tokenizers import Regex, normalizers
 
 # The two supported ways to cut a text into words: without its white space, and with it.
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# Latin script with its signs, less four control codes that only Python takes for white space.
+LATIN = "".join(chr(code) for code in range(0x250) if not 0x1C <= code <= 0x1F)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens are spelled with one character per byte. ``merges`` go from first to last applied.
 
-    ``word_pattern`` finds the words of any text, and ``latin_pattern`` those of Latin text faster.
+    ``word_pattern`` finds the words of any text. ``latin_pattern``, for the faster module ``re``,
+    finds those of a text made of ``LATIN`` alone.
     """
 
     ids: Mapping[str, int]
@@ -64,7 +68,7 @@ class Vocabulary:
             merges=[tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]],
             specials={token["content"]: token["id"] for token in added},
             word_pattern=_without_newer_letters(pattern),
-            latin_pattern=pattern,
+            latin_pattern=regex.sub(r"\\p\{.\}", _latin_members, pattern),
             word_end=model["end_of_word_suffix"] or "",
             composes="NFC" in changes,
             lowers_case="Lowercase" in changes,
@@ -109,6 +113,10 @@ def byte_letters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
 
 
+def _latin_members(unicode_class) -> str:
+    return "".join(regex.findall(unicode_class.group(), LATIN))
+
+
 def _without_newer_letters(pattern: str) -> str:
     """Narrow the classes of letters and numbers to the Unicode version that ``tokenizers`` has."""
     characters = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(0x40000)))))

@@ -49,6 +49,11 @@ def test_every_character(pair, encoders):
         assert encoders[-1].encode(text).tolist() == pair[1].encode(text).ids, hex(start)
 
 
+def test_every_latin_character_in_latin_text(pair, encoders):
+    for text in (f"a{c}. a{c}a {c}{c} 1{c}" for c in map(chr, range(0x260))):
+        assert encoders[-1].encode(text).tolist() == pair[1].encode(text).ids
+
+
 def test_long_words_stream_within_the_lookahead(pair, encoders):
     draw, merger = random.Random(0), WordMerger(pair[0])
     spellings = [token for token in pair[0].ids if token.isascii() and token.isalpha()]
