@@ -222,7 +222,7 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
     """Weights from 0 to 1 that grow with the log-likelihood ratio of a term's two rates of use.
 
     A beginning gets no credit for words that are terms by themselves. It would otherwise spread
-    their weight to the harmless words that begin alike.
+    their weight to rare clean words that begin alike. Frequent ones become exceptions.
     """
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not (all_toxic and all_clean):
@@ -238,9 +238,9 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
         return toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean
 
     is_telling = F.expr("first < last") & is_lopsided(toxic, clean) & (evidence > _MIN_EVIDENCE)
-    of_others = (total(uses, where=~F.col("is_term")) for uses in (toxic, clean))
+    of_others = (total(uses, where=~F.col("is_settled")) for uses in (toxic, clean))
     terms = (
-        _with_terms(words.withColumn("is_term", is_telling))
+        _with_terms(words.withColumn("is_settled", is_telling | _is_harmless()))
         .groupBy("term")
         .agg(
             F.sum(toxic).alias("toxic"),
@@ -256,10 +256,14 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
     return {term: surplus / (surplus + _HALF_WEIGHT_EVIDENCE) for term, surplus in best}
 
 
+def _is_harmless() -> Column:
+    return (F.col("toxic") == 0) & (F.col("clean") >= _MIN_HARMLESS_USES)
+
+
 def _harmless_words(words: DataFrame, weights: Mapping[str, float], limit: int) -> list[str]:
     """Words that begin like a toxic one, yet were seen repeatedly and in clean texts alone."""
     terms = literal_table(words.sparkSession, [(term,) for term in weights], "term string")
-    only_clean = words.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_HARMLESS_USES))
+    only_clean = words.where(_is_harmless())
     caught = _with_terms(only_clean).join(F.broadcast(terms), "term").select("word", "clean")
     commonest = caught.distinct().orderBy(F.desc("clean"), "word").limit(limit)
     return [row.word for row in commonest.collect()]
