@@ -72,8 +72,8 @@ def write_tables(folder: Path, **tables: list) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLE_COLUMNS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
