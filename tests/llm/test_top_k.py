@@ -1,14 +1,14 @@
 import math
 import random
 
-import duckdb
 import numpy as np
 import pytest
 
 from creditloom.functions.literals import literal_table
 from creditloom.llm import queries, queries_sql
 from creditloom.llm.top_k import quantized, read_sorted_lists, top_k
-from tests.llm.corpus import as_tuples, bag, with_clashing_columns
+from tests.llm.corpus import bag, with_clashing_columns
+from tests.support import assert_matches_sql
 
 UNUSABLE = [(901, None), (902, [1.0, None]), (903, [math.nan]), (904, [-math.inf]), (None, [1.0])]
 
@@ -58,9 +58,5 @@ def test_reading_stops_once_outsiders_cannot_qualify():
 
 
 def test_sample_matches_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-        expected = connection.sql(queries_sql.HIGHEST_INNER_PRODUCTS).to_arrow_table()
-    found = queries.nearest_vectors(spark, sample_dir).toArrow()
-    assert found.schema.types == expected.schema.types
-    assert bag(as_tuples(found)) == bag(as_tuples(expected))
+    found = queries.nearest_vectors(spark, sample_dir)
+    assert_matches_sql(found, queries_sql.HIGHEST_INNER_PRODUCTS, sample_dir)
