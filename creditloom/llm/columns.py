@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -50,12 +51,23 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MiB at a time from now on, unless the session has chosen a size.
+
+    Spark's default suits short rows. With documents, its buffers take hundreds of megabytes outside
+    an executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def per_value(start: Callable[[], Callable[..., tuple]], fields: str) -> Callable[[Column], Column]:
     """An Arrow function from one column to a struct of ``fields``.
 
     Each task calls ``start`` once, to set up the function that turns a value into a tuple. Only a
     few rows at a time exist as Python objects.
     """
+    use_small_batches(SparkSession.active())
     record = StructType.fromDDL(fields)
     arrow_record = to_arrow_type(record)
 

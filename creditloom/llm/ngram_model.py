@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.columns import text_bytes
+from creditloom.llm.columns import text_bytes, use_small_batches
 from creditloom.llm.count_filter import CountFilter, shard_of, shard_words
 from creditloom.llm.ngrams import Ngrams, runs_of
 from creditloom.sources.scratch import stored
@@ -66,6 +66,7 @@ def train_ngram_model(
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. A null
     or empty text is just that end. No n-gram is pruned, so the filter grows with the corpus.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(text_bytes().alias("text"))
     (volume,) = texts.agg(F.sum(F.length("text"))).first()
     shard_count = max(math.ceil((volume or 0) * max(order - 1, 1) / text_bytes_per_shard), 1)
