@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.columns import text_bytes, use_small_batches
 from creditloom.llm.count_filter import CountFilter, shard_of, shard_words
 from creditloom.llm.ngrams import Ngrams, runs_of
+from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import stored
 
 MAX_BROADCAST_BYTES = 2**27
@@ -80,8 +81,10 @@ def train_ngram_model(
                 yield parts.append_column("single", pa.repeat(size == 1, len(parts)))
 
     fields = "shard bigint, keys array<bigint>, counts array<int>, single boolean"
-    shards = texts.mapInArrow(count_runs, fields).groupBy("shard").applyInArrow(_fill_shard, _SHARD)
-    shards = stored(shards, "ngram-filter")
+    counted = texts.mapInArrow(count_runs, fields).withColumn("number", F.col("shard").cast("int"))
+    # Dealt by number, the shards load all tasks evenly; hashed, they would not.
+    dealt = counted.repartitionById(shuffle_partitions(docs.sparkSession), "number")
+    shards = stored(dealt.groupBy("number").applyInArrow(_fill_shard, _SHARD), "ngram-filter")
     levels = _token_counts(shards).groupBy(F.length(F.bin("count")).alias("level"))
     levels = levels.agg(F.count("*").alias("tokens"), F.sum("count").alias("uses")).collect()
     by_level = {row.level: row.tokens for row in levels}
