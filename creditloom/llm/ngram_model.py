@@ -12,6 +12,7 @@ broadcast and its rare ones joined, so no join key is hot.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.columns import text_bytes, use_small_batches
-from creditloom.llm.count_filter import CountFilter, shard_of, shard_words
+from creditloom.llm.count_filter import CountFilter, shard_words
 from creditloom.llm.ngrams import Ngrams, runs_of
+from creditloom.llm.parcels import PARCEL, keys_in, parcels_of
 from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import stored
 
@@ -77,10 +79,10 @@ def train_ngram_model(
             ngrams = Ngrams.of(run["text"], order)
             for size in range(1, order + 1):
                 keys, counts = np.unique(ngrams.occurring(size), return_counts=True)
-                parts = _by_shard(keys, shard_count, counts=counts.astype(np.int32))
+                parts = parcels_of(keys, shard_count, counts=counts.astype(np.int32))
                 yield parts.append_column("single", pa.repeat(size == 1, len(parts)))
 
-    fields = "shard bigint, keys array<bigint>, counts array<int>, single boolean"
+    fields = f"{PARCEL}, counts array<int>, single boolean"
     counted = texts.mapInArrow(count_runs, fields).withColumn("number", F.col("shard").cast("int"))
     # Dealt by number, the shards load all tasks evenly; hashed, they would not.
     dealt = counted.repartitionById(shuffle_partitions(docs.sparkSession), "number")
@@ -132,22 +134,12 @@ def _token_counts(shards: DataFrame) -> DataFrame:
     return shards.select(F.inline(F.arrays_zip("tokens", "counts"))).toDF("token", "count")
 
 
-def _by_shard(keys: np.ndarray, shard_count: int, **values: np.ndarray) -> pa.RecordBatch:
-    """A row per shard with its part of the sorted ``keys``, and of the values that go with them."""
-    shards = shard_of(keys, shard_count)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
-    columns = {"keys": keys.view(np.int64), **values}
-    lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in columns.items()}
-    return pa.record_batch({"shard": shards[starts], **lists})
-
-
 def _fill_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = {True: [], False: []}
     for batch in batches:
         for single, pending in parts.items():
             rows = batch.filter(batch["single"].to_numpy(zero_copy_only=False) == single)
-            pending.append([rows[name].flatten().to_numpy() for name in ("keys", "counts")])
+            pending.append([keys_in(rows).view(np.int64), rows["counts"].flatten().to_numpy()])
             if sum(len(keys) for keys, _ in pending[1:]) > _KEYS_BEFORE_COMBINING:
                 pending[:] = [_added_up(pending)]
     (tokens, uses), (longer, counts) = _added_up(parts[True]), _added_up(parts[False])
@@ -235,35 +227,36 @@ def _probe_shards(texts: DataFrame, model: NgramModel, score: _Scorer, fields: s
 
     def ask(rows: pa.Table) -> pa.Table:
         keys, _ = np.unique(Ngrams.of(rows["text"], order).keys, return_counts=True)
-        questions = pa.table(_by_shard(keys, shard_count))
+        questions = pa.table(parcels_of(keys, shard_count))
         return questions.append_column("run", pa.repeat(rows["run"][0], len(questions)))
 
     def score_run(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = b"".join(answers.sort_by("shard")["levels"].to_pylist())
-        return score(rows, lambda _: np.frombuffer(levels, np.int8))
+        levels = answers.sort_by("shard")["levels"].combine_chunks().flatten().to_numpy()
+        return score(rows, lambda _: levels)
 
     numbered = texts.withColumn("run", F.lit(None).cast("bigint")).schema
     runs = stored(texts.mapInArrow(number_runs, numbered), "text-runs").groupBy("run")
     answers = (
-        runs.applyInArrow(ask, "shard bigint, keys array<bigint>, run bigint")
+        runs.applyInArrow(ask, f"{PARCEL}, run bigint")
         .unionByName(model.shards.select("shard", "words"), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("run"))
-        .mapInArrow(_answer, "run bigint, shard bigint, levels binary")
+        .mapInArrow(_answer, "run bigint, shard bigint, levels array<tinyint>")
     )
     return runs.cogroup(answers.groupBy("run")).applyInArrow(score_run, fields)
 
 
 def _answer(batches: _Batches) -> _Batches:
     """Rows come shard by shard, its words before the questions. A shard without words is empty."""
-    current, words = None, None
+    current, alone = None, None
     for batch in batches:
-        levels = []
-        for shard, content, keys in zip(batch["shard"].to_pylist(), batch["words"], batch["keys"]):
-            if shard != current:
-                current, words = shard, np.frombuffer(content.as_py() or bytes(8), np.uint64)
-            if keys.is_valid:
-                alone = CountFilter(words, np.array([0, len(words)]))
-                levels.append(alone.levels(keys.values.to_numpy().view(np.uint64)).tobytes())
-        asked = batch.select(["run", "shard"]).filter(batch["keys"].is_valid())
-        yield asked.append_column("levels", pa.array(levels, pa.binary()))
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(batch)]):
+            rows = batch.slice(start, end - start)
+            if shards[start] != current:
+                words = np.frombuffer(rows["words"][0].as_py() or bytes(8), np.uint64)
+                current, alone = shards[start], CountFilter(words, np.array([0, len(words)]))
+            asked = rows.filter(rows["run"].is_valid())
+            ends = np.append(0, np.cumsum(asked["middles"].value_lengths())).astype(np.int32)
+            levels = pa.ListArray.from_arrays(ends, alone.levels(keys_in(asked)))
+            yield asked.select(["run", "shard"]).append_column("levels", levels)

@@ -13,6 +13,9 @@ from creditloom.llm.hashing import GOLDEN, extended, word_hashes
 
 # The token that ends a text, and that serves as the history of its first word.
 _END = np.array([GOLDEN])
+# Keys of several tokens keep their 48 highest bits. Even among a trillion n-grams, sharing a key is
+# then rarer than a false positive of the filter, and like that it can only raise a count.
+_KEPT_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 # The most weight that a history gets, and the count at which it gets half of that.
 _HISTORY_WEIGHT = 0.7
 _HALF_TRUSTED_COUNT = 200.0
@@ -38,7 +41,7 @@ class Ngrams:
         lengths = np.array([len(hashes) + 1 for hashes in words])
         keys = np.tile(tokens, (order, 1))
         for shorter, longer in pairwise(keys):
-            longer[1:] = extended(shorter[:-1], tokens[1:])
+            longer[1:] = extended(shorter[:-1], tokens[1:]) & _KEPT_BITS
         history = np.arange(len(tokens))
         history[1:] -= np.repeat(np.cumsum(lengths) - lengths, lengths)
         return cls(keys, np.arange(order)[:, None] <= history, lengths)

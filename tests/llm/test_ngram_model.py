@@ -8,6 +8,7 @@ import pytest
 from creditloom.llm import count_filter, queries
 from creditloom.llm.count_filter import CountFilter, shard_words
 from creditloom.llm.ngram_model import score_texts, train_ngram_model
+from creditloom.llm.parcels import keys_in, parcels_of
 from tests.llm.corpus import (
     as_tuples,
     documents,
@@ -70,6 +71,17 @@ def test_filter_never_lowers_a_level_and_rarely_raises_one():
     assert (levels >= exact).all() and np.mean(levels > exact) < 0.025
 
 
+@pytest.mark.parametrize("shard_count", [1, 7, 100_000])
+def test_parcels_keep_every_bit_of_their_keys(shard_count):
+    drawn = np.random.default_rng(0).integers(2**64, size=1_000, dtype=np.uint64)
+    keys = np.sort(np.append(drawn, np.array([0, 2**63, 2**64 - 1], np.uint64)))
+    parcels = parcels_of(keys, shard_count)
+    assert keys_in(parcels).tolist() == keys.tolist()
+    addresses = np.repeat(parcels["shard"].to_numpy(), parcels["edges"].value_lengths())
+    assert addresses.tolist() == count_filter.shard_of(keys, shard_count).tolist()
+    assert not len(keys_in(parcels_of(keys[:0], shard_count)))
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_follow_the_smoothed_counts(spark, order, monkeypatch):
     monkeypatch.setattr(count_filter, "BITS_PER_ENTRY", 2_000)
