@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.columns import text_bytes, use_small_batches
 from creditloom.llm.count_filter import CountFilter, shard_words
 from creditloom.llm.ngrams import Ngrams, runs_of
-from creditloom.llm.parcels import PARCEL, keys_in, parcels_of
+from creditloom.llm.parcels import PARCEL, keys_in, packed, parcels_of, unpacked
 from creditloom.session import shuffle_partitions
 from creditloom.sources.scratch import stored
 
@@ -33,7 +33,7 @@ TEXT_BYTES_PER_SHARD = 2**23
 
 _Batches = Iterator[pa.RecordBatch]
 _Probe = Callable[[np.ndarray], np.ndarray]
-_Scorer = Callable[[pa.RecordBatch | pa.Table, _Probe], pa.Table]
+_Scorer = Callable[[pa.RecordBatch, _Probe], pa.Table]
 
 # How much text a task handles at once. Long runs combine more keys before a shuffle.
 _SHORT_RUN_BYTES, _LONG_RUN_BYTES = 2**20, 2**23
@@ -165,7 +165,7 @@ def _scorer(model: NgramModel, max_tokens: int) -> _Scorer:
     shared = model.shards.sparkSession.sparkContext.broadcast((tokens, logs))
     order, outcomes = model.order, model.outcomes
 
-    def score(rows: pa.RecordBatch | pa.Table, probe: _Probe) -> pa.Table:
+    def score(rows: pa.RecordBatch, probe: _Probe) -> pa.Table:
         ngrams = Ngrams.of(rows["text"], order)
         keys, place = np.unique(ngrams.keys, return_inverse=True)
         frequent_tokens, frequent_logs = shared.value
@@ -217,33 +217,36 @@ def _probe_broadcast(texts: DataFrame, model: NgramModel, score: _Scorer, fields
 
 
 def _probe_shards(texts: DataFrame, model: NgramModel, score: _Scorer, fields: str) -> DataFrame:
-    """Each run of texts sends its distinct keys to the shards, and gets their levels back."""
+    """Each run of texts sends its distinct keys to the shards, and gets their levels back.
+
+    A run is stored as one compressed row, so it asks without a shuffle and is the same on a retry.
+    """
     order, shard_count = model.order, model.shard_count
 
     def number_runs(batches: _Batches) -> _Batches:
         first = TaskContext.get().partitionId() << 32
         for number, run in enumerate(runs_of(batches, _LONG_RUN_BYTES), first):
-            yield run.append_column("run", pa.repeat(number, len(run)))
+            yield pa.record_batch({"run": [number], "rows": [packed(run)]})
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys, _ = np.unique(Ngrams.of(rows["text"], order).keys, return_counts=True)
-        questions = pa.table(parcels_of(keys, shard_count))
-        return questions.append_column("run", pa.repeat(rows["run"][0], len(questions)))
+    def ask(batches: _Batches) -> _Batches:
+        for run in (run for batch in batches for run in batch.to_pylist()):
+            ngrams = Ngrams.of(unpacked(run["rows"])["text"], order)
+            questions = parcels_of(np.unique(ngrams.keys, return_counts=True)[0], shard_count)
+            yield questions.append_column("run", pa.repeat(run["run"], len(questions)))
 
-    def score_run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def score_run(run: pa.Table, answers: pa.Table) -> pa.Table:
         levels = answers.sort_by("shard")["levels"].combine_chunks().flatten().to_numpy()
-        return score(rows, lambda _: levels)
+        return score(unpacked(run["rows"][0].as_py()), lambda _: levels)
 
-    numbered = texts.withColumn("run", F.lit(None).cast("bigint")).schema
-    runs = stored(texts.mapInArrow(number_runs, numbered), "text-runs").groupBy("run")
+    runs = stored(texts.mapInArrow(number_runs, "run bigint, rows binary"), "text-runs")
     answers = (
-        runs.applyInArrow(ask, f"{PARCEL}, run bigint")
+        runs.mapInArrow(ask, f"{PARCEL}, run bigint")
         .unionByName(model.shards.select("shard", "words"), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("run"))
         .mapInArrow(_answer, "run bigint, shard bigint, levels array<tinyint>")
     )
-    return runs.cogroup(answers.groupBy("run")).applyInArrow(score_run, fields)
+    return runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(score_run, fields)
 
 
 def _answer(batches: _Batches) -> _Batches:

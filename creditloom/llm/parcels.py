@@ -1,8 +1,8 @@
-"""Sorted 64-bit keys on their way to the shards of a filter, laid out to shuffle in few bytes.
+"""Keys and texts on their way between tasks, laid out to shuffle in few bytes.
 
-Neighbouring keys agree in their 16 highest bits, and the 16 lowest of most n-grams are zero. Apart
-from the random bits between them, these ``edges`` repeat, and the shuffle's compression removes
-them. No bit of any key is lost.
+Sorted 64-bit keys mostly agree with their neighbours in the 16 highest bits, and the 16 lowest of
+most n-grams are zero. Kept apart from the random bits between them, these ``edges`` repeat, so the
+shuffle's compression shrinks them. No bit of any key is lost.
 """
 
 import numpy as np
@@ -32,3 +32,16 @@ def keys_in(parcels: pa.RecordBatch) -> np.ndarray:
     )
     rotated = (middles << 32) | edges
     return (rotated >> 16) | (rotated << 48)
+
+
+def packed(rows: pa.RecordBatch) -> bytes:
+    """The rows as one compressed value."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: bytes) -> pa.RecordBatch:
+    """The rows that ``packed`` was given."""
+    return pa.ipc.open_stream(value).read_next_batch()

@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from creditloom.llm import count_filter, queries
+from creditloom.llm import count_filter, ngram_model, queries
 from creditloom.llm.count_filter import CountFilter, shard_words
 from creditloom.llm.ngram_model import score_texts, train_ngram_model
 from creditloom.llm.parcels import keys_in, parcels_of
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.test_lost_work import lose_shuffles_and_caches
 
 END = " "
 
@@ -111,6 +113,22 @@ def test_odd_rows_score_the_same_with_and_without_broadcasts(spark):
     assert_close(as_tuples(score_texts(docs, model, 0, 20)), broadcast)
 
 
+def test_many_runs_get_their_own_answers_even_if_work_is_lost(spark, monkeypatch):
+    rows = [(number, " ".join(prose(number, 50, 300))) for number in range(80)]
+    docs = documents(spark, rows).repartition(3)
+    model = train_ngram_model(docs.where("doc_id < 60"), text_bytes_per_shard=2_000)
+    expected = as_tuples(score_texts(docs, model))
+    write = DataFrameWriter.parquet
+
+    def write_then_lose(*args, **kwargs):
+        write(*args, **kwargs)
+        lose_shuffles_and_caches(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+    monkeypatch.setattr(ngram_model, "_LONG_RUN_BYTES", 1_000)
+    assert_close(as_tuples(score_texts(docs, model, max_broadcast_bytes=0)), expected)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
 def test_empty_tables(spark, max_broadcast_bytes):
     model = train_ngram_model(documents(spark, []))
