@@ -24,7 +24,7 @@ from creditloom.llm.columns import text_bytes, use_small_batches
 from creditloom.llm.count_filter import CountFilter, shard_words
 from creditloom.llm.ngrams import Ngrams, runs_of
 from creditloom.llm.parcels import PARCEL, keys_in, packed, parcels_of, unpacked
-from creditloom.session import shuffle_partitions
+from creditloom.session import preferring, shuffle_partitions
 from creditloom.sources.scratch import stored
 
 MAX_BROADCAST_BYTES = 2**27
@@ -38,6 +38,8 @@ _Scorer = Callable[[pa.RecordBatch, _Probe], pa.Table]
 # How much text a task handles at once. Long runs combine more keys before a shuffle.
 _SHORT_RUN_BYTES, _LONG_RUN_BYTES = 2**20, 2**23
 _KEYS_BEFORE_COMBINING = 2**21
+# Once the filter is stored, Spark may free the disk that the shuffled counts take.
+_FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SHARD = "shard bigint, words binary, size bigint, tokens array<bigint>, counts array<bigint>"
 _SCORES = "n_tokens bigint, n_known bigint, log_counts double, score double, rare array<bigint>"
 
@@ -86,7 +88,8 @@ def train_ngram_model(
     counted = texts.mapInArrow(count_runs, fields).withColumn("number", F.col("shard").cast("int"))
     # Dealt by number, the shards load all tasks evenly; hashed, they would not.
     dealt = counted.repartitionById(shuffle_partitions(docs.sparkSession), "number")
-    shards = stored(dealt.groupBy("number").applyInArrow(_fill_shard, _SHARD), "ngram-filter")
+    with preferring(docs.sparkSession, _FREED_SHUFFLES):
+        shards = stored(dealt.groupBy("number").applyInArrow(_fill_shard, _SHARD), "ngram-filter")
     levels = _token_counts(shards).groupBy(F.length(F.bin("count")).alias("level"))
     levels = levels.agg(F.count("*").alias("tokens"), F.sum("count").alias("uses")).collect()
     by_level = {row.level: row.tokens for row in levels}
