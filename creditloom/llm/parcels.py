@@ -12,6 +12,9 @@ from creditloom.llm.count_filter import shard_of
 
 PARCEL = "shard bigint, edges array<int>, middles array<int>"
 
+# Packed rows are both stored and shuffled. This level makes prose a fifth smaller than the fastest.
+_ZSTD_LEVEL = 6
+
 
 def parcels_of(keys: np.ndarray, shard_count: int, **values: np.ndarray) -> pa.RecordBatch:
     """A row per shard with its part of the sorted ``keys``, and of the values that go with them."""
@@ -36,7 +39,8 @@ def keys_in(parcels: pa.RecordBatch) -> np.ndarray:
 
 def packed(rows: pa.RecordBatch) -> bytes:
     """The rows as one compressed value."""
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL))
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()
